@@ -12,10 +12,28 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from innkeep.operators import analyses, reports, segments, views
-from innkeep.sources.tables import load_tables
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from innkeep.operators import (
+    analyses,
+    approx,
+    bookings,
+    forecast,
+    identity,
+    occupancy,
+    quality,
+    reports,
+    segments,
+    views,
+)
+from innkeep.plans import pipelines
+from innkeep.plans.storage import new_output_dir
+from innkeep.sources.tables import conform, load_tables
+from innkeep.streaming import jobs as streams
+from innkeep.streaming.common import read_table_stream
 
 # The export's clock: no recorded time lies after it.
 EXPORT_AS_OF = dt.datetime(2026, 1, 31, 12, 0)
@@ -116,8 +134,10 @@ def top_spender_by_hotel(spark: SparkSession, path: str) -> DataFrame:
     return reports.top_spender_by_hotel(load_tables(spark, path))
 
 
-def hotel_performance(spark: SparkSession, path: str) -> DataFrame:
-    return reports.hotel_performance(load_tables(spark, path), PERIOD_START, PERIOD_END)
+def hotel_performance_report(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the period KPI table and returns it read back."""
+    out = new_output_dir(spark, "hotel_performance")
+    return pipelines.publish_hotel_performance(load_tables(spark, path), PERIOD_START, PERIOD_END, out)
 
 
 def arrival_report(spark: SparkSession, path: str) -> DataFrame:
@@ -166,3 +186,196 @@ def occupancy_segments(spark: SparkSession, path: str) -> DataFrame:
 
 def guest_segment_mix(spark: SparkSession, path: str) -> DataFrame:
     return segments.guest_segment_mix(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def null_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.null_violations(load_tables(spark, path))
+
+
+def key_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.key_violations(load_tables(spark, path))
+
+
+def orphan_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_violations(load_tables(spark, path))
+
+
+def check_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_violations(load_tables(spark, path))
+
+
+def length_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.length_violations(load_tables(spark, path))
+
+
+def data_quality_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the violations table and clean copies; returns the violations."""
+    return pipelines.data_quality_audit(load_tables(spark, path), new_output_dir(spark, "data_quality_audit"))
+
+
+def payment_replays(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the deduplicated payments table; returns it with copy counts."""
+    out = new_output_dir(spark, "payments_deduplicated")
+    return pipelines.publish_deduplicated_payments(load_tables(spark, path).payments, out)
+
+
+def hotel_room_mismatch(spark: SparkSession, path: str) -> DataFrame:
+    return quality.hotel_room_mismatch(load_tables(spark, path))
+
+
+def unpriced_bookings(spark: SparkSession, path: str) -> DataFrame:
+    return quality.unpriced_bookings(load_tables(spark, path))
+
+
+def service_lines_outside_stay(spark: SparkSession, path: str) -> DataFrame:
+    return quality.service_lines_outside_stay(load_tables(spark, path))
+
+
+def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.table_row_counts(load_tables(spark, path))
+
+
+def hotel_locations(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.hotel_locations(load_tables(spark, path))
+
+
+def open_stays(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.open_stays(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def no_show_report(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.no_show_report(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def stay_deviation_summary(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.stay_deviation_summary(load_tables(spark, path))
+
+
+def daily_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.daily_occupancy(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def monthly_occupancy_by_type(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.monthly_occupancy_by_type(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def room_utilisation(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.room_utilisation(load_tables(spark, path))
+
+
+def guest_profile(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.guest_profile(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def booking_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return bookings.booking_conflicts(load_tables(spark, path).reservations)
+
+
+def _entered_since(reservations: DataFrame, since) -> tuple[DataFrame, DataFrame]:
+    """Split bookings into those entered before ``since`` (or with no entry date) and the rest."""
+    new = F.col("reservation_date") >= F.lit(since).cast("timestamp_ntz")
+    return reservations.where(~F.coalesce(new, F.lit(False))), reservations.where(new)
+
+
+def insert_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    stored, batch = _entered_since(load_tables(spark, path).reservations, BATCH_SINCE)
+    return bookings.insert_conflicts(stored, batch)
+
+
+def admit_bookings(spark: SparkSession, path: str) -> DataFrame:
+    """Admits the bookings entered since the batch date into a working copy of the older ones."""
+    out = new_output_dir(spark, "admit_bookings")
+    stored, batch = _entered_since(load_tables(spark, path).reservations, BATCH_SINCE)
+    stored_path = os.path.join(out, "reservations")
+    stored.write.parquet(stored_path)
+    return bookings.admit_bookings(stored_path, batch, os.path.join(out, "rejected"))
+
+
+def checkin_room_status(spark: SparkSession, path: str) -> DataFrame:
+    """Marks rooms of check-ins since the batch date; writes the new rooms version."""
+    t = load_tables(spark, path)
+    batch = t.check_info.where(F.col("check_in_fact") >= F.lit(BATCH_SINCE).cast("timestamp_ntz"))
+    out = new_output_dir(spark, "rooms")
+    bookings.mark_rooms_occupied(t.rooms, t.reservations, batch).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def load_hotel_tables(spark: SparkSession, path: str) -> DataFrame:
+    return pipelines.load_hotel_tables(spark, path, new_output_dir(spark, "hotel_tables"))
+
+
+def refresh_dashboard_datasets(spark: SparkSession, path: str) -> DataFrame:
+    out = new_output_dir(spark, "dashboards")
+    return pipelines.refresh_dashboard_datasets(load_tables(spark, path), EXPORT_AS_OF, out)
+
+
+def approx_distinct_guests_by_hotel_month(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_guests_by_hotel_month(load_tables(spark, path))
+
+
+def approx_stay_length_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_stay_length_quantiles(load_tables(spark, path))
+
+
+def approx_payment_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_payment_quantiles(load_tables(spark, path))
+
+
+def approx_service_heavy_hitters(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_service_heavy_hitters(load_tables(spark, path))
+
+
+def guest_identity_resolution(spark: SparkSession, path: str) -> DataFrame:
+    return identity.guest_identity_resolution(load_tables(spark, path).guests)
+
+
+def no_show_propensity(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.no_show_propensity(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def occupancy_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.occupancy_forecast(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    out = new_output_dir(spark, job)
+    return os.path.join(out, "output"), os.path.join(out, "checkpoint")
+
+
+def streaming_hotel_revenue(spark: SparkSession, path: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "hotel_revenue_stream")
+    t = load_tables(spark, path)
+    return streams.hotel_revenue_stream(read_table_stream(spark, path, "payments"), t.reservations, target, checkpoint)
+
+
+def streaming_service_sales_by_day(spark: SparkSession, path: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "service_sales_stream")
+    lines = read_table_stream(spark, path, "guest_services")
+    return streams.service_sales_by_day_stream(lines, load_tables(spark, path), target, checkpoint)
+
+
+def streaming_double_booking_alerts(spark: SparkSession, path: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "double_booking_alerts")
+    return streams.double_booking_alerts_stream(read_table_stream(spark, path, "reservations"), target, checkpoint)
+
+
+def balance_upsert_stream(spark: SparkSession, path: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "balances")
+    t = load_tables(spark, path)
+    return streams.balance_upsert_stream(read_table_stream(spark, path, "payments"), t.reservations, target, checkpoint)
+
+
+def room_status_stream(spark: SparkSession, path: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "room_status")
+    t = load_tables(spark, path)
+    check_ins = read_table_stream(spark, path, "check_info")
+    return streams.room_status_stream(check_ins, t.reservations, t.rooms, target, checkpoint)
+
+
+def booking_admission_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Streams bookings entered since the batch date against the older ones."""
+    target, checkpoint = _stream_dirs(spark, "booking_admission")
+    stored, _ = _entered_since(load_tables(spark, path).reservations, BATCH_SINCE)
+    arriving = conform(read_table_stream(spark, path, "reservations"), "reservations")
+    arriving = arriving.where(F.col("reservation_date") >= F.lit(BATCH_SINCE).cast("timestamp_ntz"))
+    return streams.booking_admission_stream(arriving, stored, target, checkpoint)
