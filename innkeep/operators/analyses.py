@@ -401,3 +401,11 @@ SELECT coalesce(rooms.hotel_id, svc.hotel_id) AS hotel_id, coalesce(rooms.month,
   coalesce(service_revenue, 0)::DECIMAL(38,2) AS service_revenue
 FROM rooms FULL JOIN svc ON rooms.hotel_id = svc.hotel_id AND rooms.month = svc.month
 """
+
+
+HOTEL_DEBT_SUMMARY_SQL = "WITH d AS (" + _BALANCES_SQL.format(qty="qty") + """)
+SELECT r.hotel_id, h.hotel_name, count(*)::BIGINT AS debtor_bookings, sum(d.debt)::DECIMAL(38,2) AS total_debt,
+  max(d.debt)::DECIMAL(38,2) AS max_debt
+FROM d JOIN reservations r ON r.reservation_id = d.reservation_id LEFT JOIN hotels h ON h.hotel_id = r.hotel_id
+GROUP BY 1, 2
+"""

@@ -135,3 +135,18 @@ def mark_rooms_occupied(rooms: DataFrame, reservations: DataFrame, check_ins: Da
         "room_id", "hotel_id", "room_type_id", "room_number", "floor",
         F.when(F.col("_marked"), F.lit(2).cast("long")).otherwise(F.col("status_id")).alias("status_id"),
     )
+
+
+BOOKING_CONFLICTS_SQL = """
+SELECT a.room_id, a.reservation_id, b.reservation_id AS other_reservation_id
+FROM reservations a JOIN reservations b ON a.room_id = b.room_id AND a.reservation_id <> b.reservation_id
+  AND a.check_in_plan < b.check_out_plan AND b.check_in_plan < a.check_out_plan
+"""
+
+INSERT_CONFLICTS_SQL = """
+WITH batch AS (SELECT * FROM reservations WHERE reservation_date >= TIMESTAMP '2026-01-01 00:00:00'),
+stored AS (SELECT * FROM reservations WHERE reservation_date IS NULL OR reservation_date < TIMESTAMP '2026-01-01 00:00:00')
+SELECT b.reservation_id, b.room_id, b.check_in_plan, b.check_out_plan FROM batch b
+WHERE EXISTS (SELECT 1 FROM stored s WHERE s.room_id = b.room_id AND s.reservation_id <> b.reservation_id
+  AND b.check_in_plan < s.check_out_plan AND s.check_in_plan < b.check_out_plan)
+"""

@@ -259,3 +259,40 @@ SELECT g.guest_id, coalesce(b.n, 0)::BIGINT AS bookings, coalesce(s.n, 0)::BIGIN
 FROM guests g LEFT JOIN b USING (guest_id) LEFT JOIN s USING (guest_id) LEFT JOIN ns USING (guest_id)
 LEFT JOIN p USING (guest_id) LEFT JOIN sv USING (guest_id)
 """
+
+
+OPEN_STAYS_SQL = """
+SELECT c.check_in_id, c.reservation_id, c.check_in_fact, r.check_out_plan,
+  (DATE '2026-01-31' - c.check_in_fact::DATE)::INTEGER AS days_open, r.check_out_plan < DATE '2026-01-31' AS overdue
+FROM check_info c LEFT JOIN reservations r ON r.reservation_id = c.reservation_id
+WHERE c.check_out_fact IS NULL AND c.check_in_fact <= TIMESTAMP '2026-01-31 12:00:00'
+"""
+
+NO_SHOW_REPORT_SQL = """
+SELECT hotel_id, date_trunc('month', check_in_plan)::DATE AS arrival_month, count(*)::BIGINT AS no_shows,
+  sum(check_out_plan - check_in_plan)::BIGINT AS lost_nights
+FROM reservations r WHERE check_in_plan < DATE '2026-01-31'
+  AND NOT EXISTS (SELECT 1 FROM check_info c WHERE c.reservation_id = r.reservation_id)
+GROUP BY 1, 2
+"""
+
+STAY_DEVIATION_SUMMARY_SQL = """
+SELECT r.hotel_id, date_trunc('month', r.check_in_plan)::DATE AS arrival_month, count(*)::BIGINT AS stays,
+  count(*) FILTER (WHERE c.check_in_fact::DATE > r.check_in_plan)::BIGINT AS late_arrivals,
+  count(*) FILTER (WHERE c.check_out_fact::DATE < r.check_out_plan)::BIGINT AS early_departures,
+  count(*) FILTER (WHERE c.check_out_fact::DATE > r.check_out_plan)::BIGINT AS overstays,
+  count(*) FILTER (WHERE c.check_out_fact IS NULL)::BIGINT AS open_stays
+FROM check_info c JOIN reservations r ON r.reservation_id = c.reservation_id GROUP BY 1, 2
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'hotels' AS table_name, count(*)::BIGINT AS row_count FROM hotels
+UNION ALL SELECT 'rooms', count(*) FROM rooms
+UNION ALL SELECT 'guests', count(*) FROM guests
+UNION ALL SELECT 'reservations', count(*) FROM reservations
+UNION ALL SELECT 'payments', count(*) FROM payments
+"""
+
+HOTEL_LOCATIONS_SQL = """
+SELECT hotel_id, location.lat AS latitude, location.lon AS longitude FROM hotels
+"""

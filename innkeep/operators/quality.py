@@ -228,3 +228,28 @@ def service_lines_outside_stay(t: Tables) -> DataFrame:
     return rows.select(
         "guest_service_id", "check_in_id", "service_date", "check_in_fact", "check_out_fact", position.alias("position")
     ).where(F.col("position").isNotNull())
+
+
+HOTEL_ROOM_MISMATCH_SQL = """
+SELECT r.reservation_id, r.hotel_id AS booked_hotel_id, r.room_id, ro.hotel_id AS room_hotel_id
+FROM reservations r JOIN rooms ro ON ro.room_id = r.room_id WHERE r.hotel_id <> ro.hotel_id
+"""
+
+UNPRICED_BOOKINGS_SQL = """
+SELECT r.reservation_id, r.hotel_id, ro.room_type_id
+FROM reservations r JOIN rooms ro ON ro.room_id = r.room_id
+WHERE NOT EXISTS (SELECT 1 FROM hotel_room_prices p WHERE p.hotel_id = r.hotel_id AND p.room_type_id = ro.room_type_id)
+"""
+
+SERVICE_LINES_OUTSIDE_STAY_SQL = """
+SELECT g.guest_service_id, g.check_in_id, g.service_date, c.check_in_fact, c.check_out_fact,
+  CASE WHEN g.service_date < c.check_in_fact THEN 'before' ELSE 'after' END AS position
+FROM guest_services g JOIN check_info c ON c.check_in_id = g.check_in_id
+WHERE g.service_date IS NOT NULL AND (g.service_date < c.check_in_fact
+  OR (c.check_out_fact IS NOT NULL AND g.service_date > c.check_out_fact))
+"""
+
+PAYMENT_REPLAYS_SQL = """
+SELECT payment_id, reservation_id, payment_date, amount, payment_method_id, count(*)::BIGINT AS copies
+FROM payments GROUP BY ALL
+"""

@@ -21,7 +21,7 @@ from innkeep.functions.exprs import (
     ts,
 )
 from innkeep.operators.facts import payment_totals, service_line_base
-from innkeep.operators.views import HOTEL_GEO_KPIS_SQL, hotel_geo_kpis
+from innkeep.operators.views import HOTEL_GEO_KPIS_SQL, SERVICE_LINE_BASE_SQL, hotel_geo_kpis
 from innkeep.sources.tables import Tables
 
 
@@ -430,3 +430,18 @@ SELECT k.*, CASE WHEN total_revenue > mr AND occupancy_rate < mo THEN 'underfill
   WHEN total_revenue < mr AND occupancy_rate > mo THEN 'underpriced' ELSE 'none' END AS anomaly
 FROM k, m
 """
+
+
+SERVICE_SALES_BY_HOTEL_SQL = SERVICE_LINE_BASE_SQL + """
+SELECT hotel_id, hotel_name, sum(total_amount)::DECIMAL(38,2) AS amount FROM base GROUP BY 1, 2"""
+
+SERVICE_SALES_BY_DATE_SQL = SERVICE_LINE_BASE_SQL + """
+SELECT service_date::DATE AS service_day, sum(total_amount)::DECIMAL(38,2) AS amount FROM base GROUP BY 1"""
+
+SERVICE_SALES_MIX_SQL = SERVICE_LINE_BASE_SQL + """,
+m AS (SELECT service_name, sum(total_amount)::DECIMAL(38,2) AS amount FROM base GROUP BY 1),
+t AS (SELECT sum(amount) AS total FROM m)
+SELECT service_name, amount, CASE WHEN total <> 0 THEN
+  (sign(amount * total) * ((2 * abs(amount * 100)::HUGEINT * 10000 + abs(total * 100)::HUGEINT)
+    // (2 * abs(total * 100)::HUGEINT)))::DECIMAL(38,0) / 100 END::DECIMAL(10,2) AS share_pct
+FROM m, t"""
