@@ -35,13 +35,19 @@ def booking_conflicts(reservations: DataFrame, changes: DataFrame | None = None)
     if changes is None:
         return overlapping_pairs(table, table)
     batch = changes.select(*_PLAN)
-    after = table.join(batch.select("reservation_id"), "reservation_id", "left_anti").unionByName(batch)
+    kept = rooms_touched(table, batch).join(batch.select("reservation_id"), "reservation_id", "left_anti")
+    after = kept.unionByName(batch)
     return overlapping_pairs(batch, after)
 
 
+def rooms_touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored bookings of the rooms a batch books: only these can clash with it."""
+    return stored.join(batch.select("room_id").distinct(), "room_id", "left_semi")
+
+
 def insert_conflicts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch bookings that clash with a stored booking (clashes inside the batch are not seen)."""
-    pairs = overlapping_pairs(batch.select(*_PLAN), stored.select(*_PLAN))
+    pairs = overlapping_pairs(batch.select(*_PLAN), rooms_touched(stored, batch).select(*_PLAN))
     hits = pairs.select("reservation_id").distinct()
     return batch.select(*_PLAN).join(hits, "reservation_id", "left_semi")
 
@@ -49,7 +55,7 @@ def insert_conflicts(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def conflict_pairs(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Unordered clashing pairs with at least one batch booking, over stored plus batch rows."""
     b = batch.select(*_PLAN).withColumn("in_batch", F.lit(True))
-    s = stored.select(*_PLAN).withColumn("in_batch", F.lit(False))
+    s = rooms_touched(stored, batch).select(*_PLAN).withColumn("in_batch", F.lit(False))
     pairs = overlapping_pairs(b, b.unionByName(s), right_extra=["in_batch"])
     once = (~F.col("other_in_batch")) | (F.col("reservation_id") < F.col("other_reservation_id"))
     return pairs.where(once).select("room_id", "reservation_id", "other_reservation_id")

@@ -69,24 +69,32 @@ def stay_totals(t: Tables) -> DataFrame:
     )
 
 
-def service_line_base(t: Tables, with_guest: bool = True) -> DataFrame:
+def stay_context(t: Tables, with_guest: bool = True) -> DataFrame:
+    """Per stay: its booking's hotel and guest (and the guest's display name).
+
+    Built at stay level, so the service lines, the largest table, are
+    shuffled only once when they meet it on ``check_in_id``.
+    """
+    stays = (
+        t.check_info.select("check_in_id", "reservation_id")
+        .join(t.reservations.select("reservation_id", "hotel_id", "guest_id"), "reservation_id")
+        .join(t.hotels.select("hotel_id", "hotel_name"), "hotel_id")
+    )
+    if with_guest:
+        stays = stays.join(t.guests.select("guest_id", lenient_name().alias("guest_name")), "guest_id")
+    return stays
+
+
+def service_line_base(t: Tables, with_guest: bool = True, context: DataFrame | None = None) -> DataFrame:
     """Each service line joined to its stay, booking, hotel, guest and service.
 
     A line missing any of them drops out. Adds ``guest_name`` (NULL parts read
-    as empty text) and ``total_amount``.
+    as empty text) and ``total_amount``. ``context`` may carry extra
+    stay-level columns (it defaults to :func:`stay_context`).
     """
-    stays = t.check_info.select("check_in_id", "reservation_id")
-    bookings = t.reservations.select("reservation_id", "hotel_id", "guest_id")
-    hotels = t.hotels.select("hotel_id", "hotel_name")
-    base = (
-        t.guest_services.select("guest_service_id", "check_in_id", "service_id", "service_date", "quantity")
-        .join(stays, "check_in_id")
-        .join(bookings, "reservation_id")
-        .join(hotels, "hotel_id")
-        .join(t.services.select("service_id", "service_name", "service_price"), "service_id")
+    stays = stay_context(t, with_guest) if context is None else context
+    lines = t.guest_services.select("guest_service_id", "check_in_id", "service_id", "service_date", "quantity")
+    base = lines.join(t.services.select("service_id", "service_name", "service_price"), "service_id").join(
+        stays, "check_in_id"
     )
-    if with_guest:
-        base = base.join(
-            t.guests.select("guest_id", lenient_name().alias("guest_name")), "guest_id"
-        )
     return base.withColumn("total_amount", line_amount())

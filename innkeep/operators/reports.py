@@ -121,10 +121,9 @@ def _top_per_group(df: DataFrame, group: str, measure: str, member: str) -> Data
 def most_loyal_guest(t: Tables) -> DataFrame:
     """The guest with the most bookings at each hotel over all time; ties to the lowest id."""
     counts = (
-        t.reservations.select("hotel_id", "guest_id")
-        .join(t.guests.select("guest_id"), "guest_id")
-        .groupBy("hotel_id", "guest_id")
+        t.reservations.groupBy("hotel_id", "guest_id")
         .agg(F.count(F.lit(1)).alias("bookings"))
+        .join(t.guests.select("guest_id"), "guest_id", "left_semi")
     )
     top = _top_per_group(counts, "hotel_id", "bookings", "guest_id")
     return top.join(t.guests.select("guest_id", "first_name", "last_name"), "guest_id").select(
@@ -345,8 +344,9 @@ FROM hotels h LEFT JOIN p ON p.hotel_id = h.hotel_id LEFT JOIN s ON s.hotel_id =
 """
 
 
-def _filtered_lines(t: Tables, hotel_ids=None, guest_ids=None, service_names=None) -> DataFrame:
-    base = service_line_base(t)
+def _filtered_lines(t: Tables, hotel_ids=None, guest_ids=None, service_names=None,
+                    lines: DataFrame | None = None) -> DataFrame:
+    base = service_line_base(t) if lines is None else lines
     if hotel_ids is not None:
         base = base.where(F.col("hotel_id").isin(_id_list(hotel_ids)))
     if guest_ids is not None:
@@ -356,25 +356,28 @@ def _filtered_lines(t: Tables, hotel_ids=None, guest_ids=None, service_names=Non
     return base
 
 
-def service_sales_by_hotel(t: Tables, hotel_ids=None, guest_ids=None, service_names=None) -> DataFrame:
+def service_sales_by_hotel(t: Tables, hotel_ids=None, guest_ids=None, service_names=None,
+                              lines: DataFrame | None = None) -> DataFrame:
     """Service sales per booked hotel under optional hotel, guest and service-name filters."""
     return (
-        _filtered_lines(t, hotel_ids, guest_ids, service_names)
+        _filtered_lines(t, hotel_ids, guest_ids, service_names, lines)
         .groupBy("hotel_id", "hotel_name")
         .agg(money(F.sum("total_amount")).alias("amount"))
     )
 
 
-def service_sales_by_date(t: Tables, hotel_ids=None, guest_ids=None, service_names=None) -> DataFrame:
+def service_sales_by_date(t: Tables, hotel_ids=None, guest_ids=None, service_names=None,
+                             lines: DataFrame | None = None) -> DataFrame:
     """Service sales per calendar day of the service date (NULL dates form one row)."""
     return (
-        _filtered_lines(t, hotel_ids, guest_ids, service_names)
+        _filtered_lines(t, hotel_ids, guest_ids, service_names, lines)
         .groupBy(F.to_date("service_date").alias("service_day"))
         .agg(money(F.sum("total_amount")).alias("amount"))
     )
 
 
-def service_sales_mix(t: Tables, hotel_ids=None, guest_ids=None, service_names=None) -> DataFrame:
+def service_sales_mix(t: Tables, hotel_ids=None, guest_ids=None, service_names=None,
+                         lines: DataFrame | None = None) -> DataFrame:
     """Service sales per service name with each name's share of all sales.
 
     The grand total is a window over the per-name rows, which the catalogue bounds.
@@ -382,7 +385,7 @@ def service_sales_mix(t: Tables, hotel_ids=None, guest_ids=None, service_names=N
     from pyspark.sql import Window
 
     per_name = (
-        _filtered_lines(t, hotel_ids, guest_ids, service_names)
+        _filtered_lines(t, hotel_ids, guest_ids, service_names, lines)
         .groupBy("service_name")
         .agg(money(F.sum("total_amount")).alias("amount"))
     )

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from innkeep.functions.exprs import as_datetime, exact_ratio, money
-from innkeep.operators.facts import payment_totals, service_line_base, stay_totals
+from innkeep.operators.facts import (
+    line_totals_by_stay,
+    payment_totals,
+    service_line_base,
+    stay_context,
+    stay_totals,
+)
 from innkeep.sources.tables import Tables
 
 
@@ -36,10 +42,13 @@ WITH base AS (
 SERVICE_LINES_SQL = SERVICE_LINE_BASE_SQL + "SELECT * FROM base"
 
 
-def guest_service_summary(t: Tables) -> DataFrame:
-    """Service spend per hotel name, guest name and service name (namesakes merge)."""
+def guest_service_summary(t: Tables, lines: DataFrame | None = None) -> DataFrame:
+    """Service spend per hotel name, guest name and service name (namesakes merge).
+
+    ``lines`` may be an already materialised :func:`service_lines` table.
+    """
     return (
-        service_line_base(t)
+        (service_line_base(t) if lines is None else lines)
         .groupBy("hotel_name", "guest_name", "service_name")
         .agg(money(F.sum("total_amount")).alias("total_service_amount"))
     )
@@ -50,16 +59,28 @@ SELECT hotel_name, guest_name, service_name, sum(total_amount)::DECIMAL(38,2) AS
 FROM base GROUP BY 1, 2, 3"""
 
 
-def guest_service_share(t: Tables) -> DataFrame:
+def guest_service_share(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     """Each service line's percentage of its guest's total service spend at that hotel.
 
-    The per-(guest, hotel) total is a grouped aggregate joined back, not a
-    window, so a guest with a huge history is not sorted inside one task.
+    The per-(guest, hotel) totals are grouped aggregates, not a window, so no
+    task sorts a heavy guest's history. From the tables they come from
+    per-stay line totals attached at stay level, so the lines are shuffled
+    once; from a materialised ``lines`` table they are joined back.
     """
-    base = service_line_base(t)
-    totals = base.groupBy("guest_id", "hotel_id").agg(F.sum("total_amount").alias("total_guest_services"))
+    if lines is None:
+        stays = stay_context(t)
+        totals = (
+            line_totals_by_stay(t)
+            .join(stays.select("check_in_id", "guest_id", "hotel_id"), "check_in_id")
+            .groupBy("guest_id", "hotel_id")
+            .agg(F.sum("service_cost").alias("total_guest_services"))
+        )
+        base = service_line_base(t, context=stays.join(totals, ["guest_id", "hotel_id"], "left"))
+    else:
+        totals = lines.groupBy("guest_id", "hotel_id").agg(F.sum("total_amount").alias("total_guest_services"))
+        base = lines.join(totals, ["guest_id", "hotel_id"])
     pct = exact_ratio("total_amount", "total_guest_services", factor=100)
-    return base.join(totals, ["guest_id", "hotel_id"]).select(
+    return base.select(
         "guest_service_id",
         "hotel_name",
         "guest_name",
@@ -108,10 +129,13 @@ SELECT * FROM rk WHERE service_rank <= 3
 """
 
 
-def avg_service_spend(t: Tables) -> DataFrame:
-    """Mean per-guest service spend per hotel name, over guests who bought something (6 places)."""
+def avg_service_spend(t: Tables, lines: DataFrame | None = None) -> DataFrame:
+    """Mean per-guest service spend per hotel name, over guests who bought something (6 places).
+
+    ``lines`` may be an already materialised :func:`service_lines` table.
+    """
     per_guest = (
-        service_line_base(t)
+        (service_line_base(t) if lines is None else lines)
         .groupBy("hotel_name", "guest_id")
         .agg(F.sum("total_amount").alias("guest_total"))
     )
@@ -199,13 +223,14 @@ VIEW_NAMES = (
 )
 
 
-def build_views(t: Tables, as_of: dt.datetime) -> dict[str, DataFrame]:
+def build_views(t: Tables, as_of: dt.datetime, lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six views by name; pass a materialised ``service_lines`` table to reuse it."""
     return {
-        "service_lines": service_lines(t),
-        "guest_service_summary": guest_service_summary(t),
-        "guest_service_share": guest_service_share(t),
+        "service_lines": service_lines(t) if lines is None else lines,
+        "guest_service_summary": guest_service_summary(t, lines),
+        "guest_service_share": guest_service_share(t, lines),
         "top_services_by_hotel": top_services_by_hotel(t),
-        "avg_service_spend": avg_service_spend(t),
+        "avg_service_spend": avg_service_spend(t, lines),
         "hotel_geo_kpis": hotel_geo_kpis(t, as_of),
     }
 

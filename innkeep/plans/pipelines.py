@@ -42,14 +42,14 @@ def publish_hotel_performance(t: Tables, start, end, target: str) -> DataFrame:
     return t.hotels.sparkSession.read.parquet(target)
 
 
-def dashboard_datasets(t: Tables, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Every dataset behind the dashboards, by name."""
-    out = views.build_views(t, as_of)
+def dashboard_datasets(t: Tables, as_of: dt.datetime, lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every dataset behind the dashboards, by name; ``lines`` reuses a materialised service_lines."""
+    out = views.build_views(t, as_of, lines)
     out.update(
         {
-            "service_sales_by_hotel": reports.service_sales_by_hotel(t),
-            "service_sales_by_date": reports.service_sales_by_date(t),
-            "service_sales_mix": reports.service_sales_mix(t),
+            "service_sales_by_hotel": reports.service_sales_by_hotel(t, lines=lines),
+            "service_sales_by_date": reports.service_sales_by_date(t, lines=lines),
+            "service_sales_mix": reports.service_sales_mix(t, lines=lines),
             "hotel_geo_anomalies": reports.hotel_geo_anomalies(t, as_of),
             "top_spender_by_hotel": reports.top_spender_by_hotel(t),
         }
@@ -60,11 +60,18 @@ def dashboard_datasets(t: Tables, as_of: dt.datetime) -> dict[str, DataFrame]:
 def refresh_dashboard_datasets(t: Tables, as_of: dt.datetime, target: str) -> DataFrame:
     """Rebuild every dashboard dataset for one as-of time and publish it as ``target/<name>``.
 
-    Returns one row per dataset with its path and row count.
+    The enriched service lines are written first and every dataset built on
+    them reads the written table, so the line joins run once. Returns one
+    row per dataset with its path and row count.
     """
     spark = t.hotels.sparkSession
-    rows = []
-    for name, df in dashboard_datasets(t, as_of).items():
+    lines_path = os.path.join(target, "service_lines")
+    views.service_lines(t).write.parquet(lines_path)
+    lines = spark.read.parquet(lines_path)
+    rows = [("service_lines", lines_path, lines.count())]
+    for name, df in dashboard_datasets(t, as_of, lines).items():
+        if name == "service_lines":
+            continue
         path = os.path.join(target, name)
         df.write.parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))

@@ -4,7 +4,7 @@ A window with ``orderBy`` and no ``partitionBy`` sorts the whole input in a
 single partition. Here the distinct values are range-partitioned, ranked
 inside each range, and shifted by the sizes of the earlier ranges; the range
 sizes are one row per partition, so broadcasting them is bounded by the
-shuffle partition count.
+partition count.
 """
 
 from __future__ import annotations
@@ -17,34 +17,20 @@ def global_dense_rank(df: DataFrame, value: str, rank_col: str = "rank",
                       descending: bool = True, partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + number of distinct non-NULL values ranked before this one.
 
-    NULL values share the rank after the last non-NULL value. Equal values
-    always fall in the same range, so ties never straddle two partitions.
+    NULL sorts after every value, so NULLs share the rank after the last
+    non-NULL value. Equal values always fall in the same range, so ties
+    never straddle two partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    distinct = df.select(value).distinct()
     ranged = distinct.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order))
-    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    # One number: how many distinct non-NULL values exist.
-    total = sizes.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
-    ranks = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part").select(
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ranks = local.join(F.broadcast(offsets), "_part").select(
         F.col(value).alias("_value"), (F.col("_local") + F.col("_offset")).cast("int").alias(rank_col)
     )
-    ranked = df.join(ranks, df[value] == ranks["_value"], "left").drop("_value")
-    return ranked.withColumn(
-        rank_col,
-        F.when(F.col(value).isNull(), F.lit(int(total) + 1)).otherwise(F.col(rank_col)),
-    )
+    return df.join(ranks, df[value].eqNullSafe(ranks["_value"]), "left").drop("_value")

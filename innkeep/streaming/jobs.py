@@ -84,6 +84,7 @@ def double_booking_alerts_stream(bookings: DataFrame, target: str, checkpoint: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(*cols).dropDuplicates(["reservation_id"])
         seen = read_batches(spark, seen_root, _PLAN_SCHEMA, before=batch_id).select(*cols)
+        seen = seen.join(new.select("room_id").distinct(), "room_id", "left_semi")
         seen = seen.join(new.select("reservation_id"), "reservation_id", "left_anti")
         with_old = overlapping_pairs(new, seen, bucket_days=bucket_days)
         inside = overlapping_pairs(new, new, bucket_days=bucket_days).where(
