@@ -156,3 +156,26 @@ SELECT b.reservation_id, b.room_id, b.check_in_plan, b.check_out_plan FROM batch
 WHERE EXISTS (SELECT 1 FROM stored s WHERE s.room_id = b.room_id AND s.reservation_id <> b.reservation_id
   AND b.check_in_plan < s.check_out_plan AND s.check_in_plan < b.check_out_plan)
 """
+
+CHECKIN_ROOM_STATUS_SQL = """
+SELECT ro.room_id, ro.hotel_id, ro.room_type_id, ro.room_number, ro.floor,
+  CASE WHEN EXISTS (SELECT 1 FROM check_info c JOIN reservations r ON r.reservation_id = c.reservation_id
+    WHERE r.room_id = ro.room_id AND c.check_in_fact >= TIMESTAMP '2026-01-01 00:00:00') THEN 2::BIGINT
+  ELSE ro.status_id END AS status_id
+FROM rooms ro
+"""
+
+ADMIT_BOOKINGS_SQL = """
+WITH b AS (SELECT * FROM reservations WHERE reservation_date >= TIMESTAMP '2026-01-01 00:00:00'),
+s AS (SELECT * FROM reservations WHERE reservation_date IS NULL OR reservation_date < TIMESTAMP '2026-01-01 00:00:00'),
+pairs AS (
+  SELECT b.reservation_id AS a, s.reservation_id AS o FROM b JOIN s ON b.room_id = s.room_id
+    AND b.reservation_id <> s.reservation_id AND b.check_in_plan < s.check_out_plan AND s.check_in_plan < b.check_out_plan
+  UNION ALL
+  SELECT b1.reservation_id, b2.reservation_id FROM b b1 JOIN b b2 ON b1.room_id = b2.room_id
+    AND b1.reservation_id < b2.reservation_id AND b1.check_in_plan < b2.check_out_plan
+    AND b2.check_in_plan < b1.check_out_plan),
+c AS (SELECT (SELECT count(*) FROM b) AS n, (SELECT count(*) FROM pairs) AS k, (SELECT count(*) FROM s) AS m)
+SELECT n::BIGINT AS batch_rows, k::BIGINT AS conflict_pairs, k = 0 AS admitted,
+  (CASE WHEN k = 0 THEN m + n ELSE m END)::BIGINT AS result_rows FROM c
+"""

@@ -253,3 +253,57 @@ PAYMENT_REPLAYS_SQL = """
 SELECT payment_id, reservation_id, payment_date, amount, payment_method_id, count(*)::BIGINT AS copies
 FROM payments GROUP BY ALL
 """
+
+
+def _sql_key(table: str) -> str:
+    return " || ',' || ".join(f"{k}::VARCHAR" for k in PRIMARY_KEYS[table])
+
+
+_CHECK_SQL = {
+    "check:stars": "stars BETWEEN 1 AND 5",
+    "check:total_rooms": "total_rooms > 0",
+    "check:capacity": "capacity > 0",
+    "check:price": "price > 0",
+    "check:check_out_plan": "check_out_plan > check_in_plan",
+    "check:service_price": "service_price > 0",
+    "check:quantity": "quantity > 0",
+    "check:amount": "amount > 0",
+}
+
+NULL_VIOLATIONS_SQL = "\nUNION\n".join(
+    f"SELECT '{table}' AS table_name, 'not_null:{c}' AS rule, {_sql_key(table)} AS row_key FROM {table} "
+    f"WHERE {c} IS NULL"
+    for table in TABLE_NAMES
+    for c in dict.fromkeys(PRIMARY_KEYS[table] + NOT_NULL[table])
+)
+
+KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, 'unique:{','.join(cols)}' AS rule, "
+    + (f"{cols[0]}::VARCHAR" if len(cols) == 1 else " || ',' || ".join(f"coalesce({c}::VARCHAR, '')" for c in cols))
+    + f" AS row_key, count(*)::BIGINT AS occurrences FROM {table} GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+    for table, cols in [(t, PRIMARY_KEYS[t]) for t in TABLE_NAMES] + list(UNIQUE_KEYS)
+)
+
+ORPHAN_VIOLATIONS_SQL = "\nUNION\n".join(
+    f"SELECT '{child}' AS table_name, 'foreign_key:{column}' AS rule, {_sql_key(child)} AS row_key FROM {child} c "
+    f"WHERE {column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{column})"
+    for child, column, parent, key in FOREIGN_KEYS
+)
+
+CHECK_VIOLATIONS_SQL = "\nUNION\n".join(
+    f"SELECT '{table}' AS table_name, '{rule}' AS rule, {_sql_key(table)} AS row_key FROM {table} "
+    f"WHERE {column} IS NOT NULL AND NOT ({_CHECK_SQL[rule]})"
+    for table, rule, column, _ in CHECK_RULES
+)
+
+LENGTH_VIOLATIONS_SQL = "\nUNION\n".join(
+    f"SELECT '{table}' AS table_name, 'length:{column}' AS rule, {_sql_key(table)} AS row_key, "
+    f"length({column})::INTEGER AS length FROM {table} WHERE length({column}) > {width}"
+    for table, column, width in TEXT_WIDTHS
+)
+
+DATA_QUALITY_AUDIT_SQL = "SELECT DISTINCT table_name, rule, row_key FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT table_name, rule, row_key FROM ({sql})"
+    for sql in (NULL_VIOLATIONS_SQL, KEY_VIOLATIONS_SQL, ORPHAN_VIOLATIONS_SQL, CHECK_VIOLATIONS_SQL,
+                LENGTH_VIOLATIONS_SQL)
+) + "\n)"

@@ -242,3 +242,16 @@ def register_views(spark: SparkSession, t: Tables, as_of: dt.datetime) -> DataFr
         df.createOrReplaceTempView(name)
         counts.append((name, spark.table(name).count()))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
+
+
+REGISTER_VIEWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count"
+    for name, sql in (
+        ("service_lines", SERVICE_LINES_SQL),
+        ("guest_service_summary", GUEST_SERVICE_SUMMARY_SQL),
+        ("guest_service_share", GUEST_SERVICE_SHARE_SQL),
+        ("top_services_by_hotel", TOP_SERVICES_BY_HOTEL_SQL),
+        ("avg_service_spend", AVG_SERVICE_SPEND_SQL),
+        ("hotel_geo_kpis", HOTEL_GEO_KPIS_SQL),
+    )
+)

@@ -83,3 +83,9 @@ def publish_deduplicated_payments(payments: DataFrame, target: str) -> DataFrame
     counted = quality.payment_replays(payments)
     counted.write.parquet(target)
     return payments.sparkSession.read.parquet(target)
+
+
+LOAD_HOTEL_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows_read, count(*)::BIGINT AS rows_written FROM {name}"
+    for name in TABLE_NAMES
+)

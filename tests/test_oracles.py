@@ -7,6 +7,7 @@ import pytest
 import oracle
 from innkeep import jobs
 from innkeep.operators import analyses, bookings, occupancy, quality, reports, segments, views
+from innkeep.plans import pipelines
 
 CASES = {
     "hotel_revenue": analyses.HOTEL_REVENUE_SQL,
@@ -58,6 +59,16 @@ CASES = {
     "booking_conflicts": bookings.BOOKING_CONFLICTS_SQL,
     "insert_conflicts": bookings.INSERT_CONFLICTS_SQL,
     "payment_replays": quality.PAYMENT_REPLAYS_SQL,
+    "null_violations": quality.NULL_VIOLATIONS_SQL,
+    "key_violations": quality.KEY_VIOLATIONS_SQL,
+    "orphan_violations": quality.ORPHAN_VIOLATIONS_SQL,
+    "check_violations": quality.CHECK_VIOLATIONS_SQL,
+    "length_violations": quality.LENGTH_VIOLATIONS_SQL,
+    "data_quality_audit": quality.DATA_QUALITY_AUDIT_SQL,
+    "load_hotel_tables": pipelines.LOAD_HOTEL_TABLES_SQL,
+    "checkin_room_status": bookings.CHECKIN_ROOM_STATUS_SQL,
+    "admit_bookings": bookings.ADMIT_BOOKINGS_SQL,
+    "register_views": views.REGISTER_VIEWS_SQL,
 }
 
 
