@@ -204,3 +204,39 @@ def booking_admission_stream(bookings: DataFrame, stored: DataFrame, target: str
 
     run_until_caught_up(bookings.writeStream.foreachBatch(handle), checkpoint)
     return read_batches(spark, verdict_root, _VERDICT_SCHEMA).drop("batch")
+
+
+HOTEL_REVENUE_STREAM_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments)
+SELECT r.hotel_id, count(*)::BIGINT AS payments, sum(p.amount)::DECIMAL(38,2) AS revenue,
+  max(p.payment_date) AS last_payment_date
+FROM p JOIN reservations r ON r.reservation_id = p.reservation_id GROUP BY 1
+"""
+
+SERVICE_SALES_BY_DAY_STREAM_SQL = """
+SELECT r.hotel_id, g.service_date::DATE AS service_day, count(*)::BIGINT AS lines,
+  sum(g.quantity * s.service_price)::DECIMAL(38,2) AS amount
+FROM guest_services g JOIN check_info c ON c.check_in_id = g.check_in_id
+JOIN reservations r ON r.reservation_id = c.reservation_id JOIN services s ON s.service_id = g.service_id
+WHERE g.service_date IS NOT NULL GROUP BY 1, 2
+"""
+
+DOUBLE_BOOKING_ALERTS_SQL = """
+SELECT a.room_id, a.reservation_id AS first_id, b.reservation_id AS second_id
+FROM reservations a JOIN reservations b ON a.room_id = b.room_id AND a.reservation_id < b.reservation_id
+  AND a.check_in_plan < b.check_out_plan AND b.check_in_plan < a.check_out_plan
+"""
+
+BALANCE_UPSERT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments WHERE reservation_id IN (SELECT reservation_id FROM reservations))
+SELECT reservation_id, count(*)::BIGINT AS payments, coalesce(sum(amount), 0)::DECIMAL(38,2) AS total_paid,
+  max(payment_date) AS last_payment_date
+FROM p GROUP BY 1
+"""
+
+ROOM_STATUS_STREAM_SQL = """
+SELECT ro.room_id, ro.hotel_id, ro.room_type_id, ro.room_number, ro.floor,
+  CASE WHEN EXISTS (SELECT 1 FROM check_info c JOIN reservations r ON r.reservation_id = c.reservation_id
+    WHERE r.room_id = ro.room_id) THEN 2::BIGINT ELSE ro.status_id END AS status_id
+FROM rooms ro
+"""

@@ -8,6 +8,7 @@ import oracle
 from innkeep import jobs
 from innkeep.operators import analyses, bookings, occupancy, quality, reports, segments, views
 from innkeep.plans import pipelines
+from innkeep.streaming import jobs as streams
 
 CASES = {
     "hotel_revenue": analyses.HOTEL_REVENUE_SQL,
@@ -69,6 +70,11 @@ CASES = {
     "checkin_room_status": bookings.CHECKIN_ROOM_STATUS_SQL,
     "admit_bookings": bookings.ADMIT_BOOKINGS_SQL,
     "register_views": views.REGISTER_VIEWS_SQL,
+    "streaming_hotel_revenue": streams.HOTEL_REVENUE_STREAM_SQL,
+    "streaming_service_sales_by_day": streams.SERVICE_SALES_BY_DAY_STREAM_SQL,
+    "streaming_double_booking_alerts": streams.DOUBLE_BOOKING_ALERTS_SQL,
+    "balance_upsert_stream": streams.BALANCE_UPSERT_SQL,
+    "room_status_stream": streams.ROOM_STATUS_STREAM_SQL,
 }
 
 
