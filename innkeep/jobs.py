@@ -379,3 +379,7 @@ def booking_admission_stream(spark: SparkSession, path: str) -> DataFrame:
     arriving = conform(read_table_stream(spark, path, "reservations"), "reservations")
     arriving = arriving.where(F.col("reservation_date") >= F.lit(BATCH_SINCE).cast("timestamp_ntz"))
     return streams.booking_admission_stream(arriving, stored, target, checkpoint)
+
+
+def monthly_hotel_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return reports.monthly_hotel_kpis(load_tables(spark, path), EXPORT_AS_OF)

@@ -59,3 +59,17 @@ def guest_identity_resolution(guests: DataFrame, max_rounds: int = 50) -> DataFr
     return ids.join(labels, "guest_id").join(sizes, "label").select(
         "guest_id", F.col("label").alias("person_id"), "group_size"
     )
+
+
+GUEST_IDENTITY_RESOLUTION_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT guest_id, ident FROM (
+    SELECT guest_id, 'p:' || upper(regexp_replace(passport_number, '\\s+', '', 'g')) AS ident FROM guests
+    UNION ALL SELECT guest_id, 'e:' || lower(trim(email)) FROM guests) WHERE ident IS NOT NULL AND ident NOT IN ('p:', 'e:')),
+reach(a, b) AS (
+  SELECT guest_id, guest_id FROM guests
+  UNION
+  SELECT r.a, e2.guest_id FROM reach r JOIN e e1 ON e1.guest_id = r.b JOIN e e2 ON e2.ident = e1.ident),
+g AS (SELECT a, min(b) AS person_id, count(DISTINCT b) AS n FROM reach GROUP BY a)
+SELECT a AS guest_id, person_id, n::BIGINT AS group_size FROM g
+"""

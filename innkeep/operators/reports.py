@@ -448,3 +448,78 @@ SELECT service_name, amount, CASE WHEN total <> 0 THEN
   (sign(amount * total) * ((2 * abs(amount * 100)::HUGEINT * 10000 + abs(total * 100)::HUGEINT)
     // (2 * abs(total * 100)::HUGEINT)))::DECIMAL(38,0) / 100 END::DECIMAL(10,2) AS share_pct
 FROM m, t"""
+
+
+def monthly_hotel_kpis(t: Tables, as_of) -> DataFrame:
+    """Per booked hotel and calendar month: nights sold, room revenue, ADR, RevPAR and occupancy.
+
+    Nights are actual stay nights split into the months they fall in (open
+    stays run to ``as_of``); room revenue is the month's payments. ADR =
+    revenue / nights (0 without nights); RevPAR = revenue / (declared rooms x
+    days in the month); occupancy = nights x 100 / (declared rooms x days).
+    Each stay expands to the months it touches, not to single nights.
+    """
+    as_of = as_datetime(as_of)
+    stays = (
+        t.check_info.join(t.reservations.select("reservation_id", "hotel_id"), "reservation_id")
+        .select("hotel_id", F.to_date("check_in_fact").alias("_a"),
+                F.to_date(F.coalesce(F.col("check_out_fact"), ts(as_of))).alias("_b"))
+        .where(F.col("_b") > F.col("_a"))
+    )
+    months = stays.select(
+        "hotel_id", "_a", "_b",
+        F.explode(F.sequence(F.trunc("_a", "month"), F.trunc(F.date_sub("_b", 1), "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    in_month = F.datediff(F.least(F.col("_b"), F.add_months("month", 1)), F.greatest(F.col("_a"), F.col("month")))
+    nights = months.groupBy("hotel_id", "month").agg(F.sum(in_month).cast("long").alias("nights_sold"))
+    paid = (
+        t.payments.where(F.col("payment_date").isNotNull())
+        .groupBy("reservation_id", F.trunc(F.to_date("payment_date"), "month").alias("month"))
+        .agg(F.sum("amount").alias("paid"))
+        .join(t.reservations.select("reservation_id", "hotel_id"), "reservation_id")
+        .groupBy("hotel_id", "month")
+        .agg(F.sum("paid").alias("room_revenue"))
+    )
+    rows = nights.join(paid, ["hotel_id", "month"], "full").join(
+        t.hotels.select("hotel_id", "total_rooms"), "hotel_id", "left"
+    )
+    capacity = F.col("total_rooms").cast("long") * F.dayofmonth(F.last_day("month"))
+    revenue = F.coalesce("room_revenue", F.lit(0)).cast(DecimalType(38, 2))
+    nights_sold = F.coalesce("nights_sold", F.lit(0))
+    out = rows.select("hotel_id", "month", nights_sold.alias("nights_sold"), revenue.alias("room_revenue"),
+                      capacity.alias("_capacity"))
+    return out.select(
+        "hotel_id", "month", "nights_sold", "room_revenue",
+        F.when(F.col("nights_sold") > 0, exact_ratio("room_revenue", "nights_sold", den_scale=0))
+        .otherwise(F.lit(0)).cast(DecimalType(10, 2)).alias("adr"),
+        exact_ratio("room_revenue", "_capacity", den_scale=0).cast(DecimalType(10, 2)).alias("revpar"),
+        exact_ratio("nights_sold", "_capacity", factor=100, num_scale=0, den_scale=0)
+        .cast(DecimalType(10, 2)).alias("occupancy_pct"),
+    )
+
+
+MONTHLY_HOTEL_KPIS_SQL = """
+WITH s AS (SELECT r.hotel_id, c.check_in_fact::DATE AS a,
+    coalesce(c.check_out_fact, TIMESTAMP '2026-01-31 12:00:00')::DATE AS b
+  FROM check_info c JOIN reservations r ON r.reservation_id = c.reservation_id),
+n AS (SELECT hotel_id, date_trunc('month', unnest(range(a, b, INTERVAL 1 DAY)))::DATE AS month FROM s WHERE b > a),
+nights AS (SELECT hotel_id, month, count(*) AS nights_sold FROM n GROUP BY 1, 2),
+paid AS (SELECT r.hotel_id, date_trunc('month', p.payment_date)::DATE AS month, sum(p.amount) AS rev
+  FROM payments p JOIN reservations r ON r.reservation_id = p.reservation_id
+  WHERE p.payment_date IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT coalesce(nights.hotel_id, paid.hotel_id) AS hotel_id, coalesce(nights.month, paid.month) AS month,
+    coalesce(nights_sold, 0)::BIGINT AS nights_sold, coalesce(rev, 0)::DECIMAL(38,2) AS room_revenue
+  FROM nights FULL JOIN paid ON nights.hotel_id = paid.hotel_id AND nights.month = paid.month),
+k AS (SELECT j.*, h.total_rooms::BIGINT * day(last_day(j.month)) AS cap FROM j LEFT JOIN hotels h USING (hotel_id))
+SELECT hotel_id, month, nights_sold, room_revenue,
+  (CASE WHEN nights_sold > 0 THEN sign(room_revenue) *
+    ((2 * abs(room_revenue * 100)::HUGEINT + nights_sold) // (2 * nights_sold))::DECIMAL(38,0) / 100
+   ELSE 0 END)::DECIMAL(10,2) AS adr,
+  (CASE WHEN cap <> 0 THEN sign(room_revenue) * sign(cap) *
+    ((2 * abs(room_revenue * 100)::HUGEINT + abs(cap)) // (2 * abs(cap)))::DECIMAL(38,0) / 100 END)::DECIMAL(10,2)
+    AS revpar,
+  (CASE WHEN cap <> 0 THEN sign(cap) * ((2 * nights_sold * 10000 + abs(cap)) // (2 * abs(cap)))::DECIMAL(38,0) / 100
+   END)::DECIMAL(10,2) AS occupancy_pct
+FROM k
+"""

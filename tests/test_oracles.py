@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 from innkeep import jobs
-from innkeep.operators import analyses, bookings, occupancy, quality, reports, segments, views
+from innkeep.operators import analyses, bookings, identity, occupancy, quality, reports, segments, views
 from innkeep.plans import pipelines
 from innkeep.streaming import jobs as streams
 
@@ -75,6 +75,8 @@ CASES = {
     "streaming_double_booking_alerts": streams.DOUBLE_BOOKING_ALERTS_SQL,
     "balance_upsert_stream": streams.BALANCE_UPSERT_SQL,
     "room_status_stream": streams.ROOM_STATUS_STREAM_SQL,
+    "guest_identity_resolution": identity.GUEST_IDENTITY_RESOLUTION_SQL,
+    "monthly_hotel_kpis": reports.MONTHLY_HOTEL_KPIS_SQL,
 }
 
 
