@@ -180,11 +180,16 @@ def data_quality_audit(t: Tables, path: str) -> DataFrame:
 
     Returns the violations table read back.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = t.hotels.sparkSession
     violations_path = os.path.join(path, "violations")
-    all_violations(t).write.parquet(violations_path)
-    for table in TABLE_NAMES:
-        clean_table(t, table).write.parquet(os.path.join(path, "clean", table))
+    writes = [lambda: all_violations(t).write.parquet(violations_path)]
+    writes += [lambda n=table: clean_table(t, n).write.parquet(os.path.join(path, "clean", n)) for table in TABLE_NAMES]
+    # The thirteen writes are independent; a few threads let their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
     return spark.read.parquet(violations_path)
 
 

@@ -237,10 +237,13 @@ def build_views(t: Tables, as_of: dt.datetime, lines: DataFrame | None = None) -
 
 def register_views(spark: SparkSession, t: Tables, as_of: dt.datetime) -> DataFrame:
     """Register the six views as temporary views and report each one's row count."""
-    counts = []
+    from concurrent.futures import ThreadPoolExecutor
+
     for name, df in build_views(t, as_of).items():
         df.createOrReplaceTempView(name)
-        counts.append((name, spark.table(name).count()))
+    # Counting the six views are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        counts = list(pool.map(lambda n: (n, spark.table(n).count()), VIEW_NAMES))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 

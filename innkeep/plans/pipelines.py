@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,16 @@ from innkeep.sources.schema import TABLE_NAMES
 from innkeep.sources.tables import Tables, read_table
 
 
+def run_concurrently(tasks: Iterable[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from a few threads so their jobs share the cluster.
+
+    Small tables leave most task slots idle when written one after another;
+    Spark schedules jobs submitted from several threads side by side.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def load_hotel_tables(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
                       suffix: str = ".parquet") -> DataFrame:
     """Read the twelve tables with their declared schemas and write each under ``target/<table>``.
@@ -20,14 +32,14 @@ def load_hotel_tables(spark: SparkSession, source: str, target: str, fmt: str =
     A missing column or a value that cannot take its declared type fails the
     job. Returns rows read and rows written (counted on the written table).
     """
-    counts = []
-    for name in TABLE_NAMES:
+    def load(name: str):
         df = read_table(spark, source, name, fmt, suffix)
         out = os.path.join(target, name)
         df.write.parquet(out)
-        written = spark.read.parquet(out)
         read_rows = spark.read.format(fmt).load(os.path.join(source, f"{name}{suffix}")).count()
-        counts.append((name, read_rows, written.count()))
+        return name, read_rows, spark.read.parquet(out).count()
+
+    counts = run_concurrently([lambda n=name: load(n) for name in TABLE_NAMES])
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -68,13 +80,14 @@ def refresh_dashboard_datasets(t: Tables, as_of: dt.datetime, target: str) -> Da
     lines_path = os.path.join(target, "service_lines")
     views.service_lines(t).write.parquet(lines_path)
     lines = spark.read.parquet(lines_path)
-    rows = [("service_lines", lines_path, lines.count())]
-    for name, df in dashboard_datasets(t, as_of, lines).items():
-        if name == "service_lines":
-            continue
+    def publish(name: str, df: DataFrame):
         path = os.path.join(target, name)
         df.write.parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    datasets = {k: v for k, v in dashboard_datasets(t, as_of, lines).items() if k != "service_lines"}
+    rows = [("service_lines", lines_path, lines.count())]
+    rows += run_concurrently([lambda n=name, d=df: publish(n, d) for name, df in datasets.items()])
     return spark.createDataFrame(rows, "dataset string, path string, row_count bigint")
 
 
