@@ -22,6 +22,7 @@ from innkeep.functions.exprs import (
 )
 from innkeep.operators.facts import payment_totals, service_line_base
 from innkeep.operators.views import HOTEL_GEO_KPIS_SQL, SERVICE_LINE_BASE_SQL, hotel_geo_kpis
+from innkeep.plans.ranking import exact_median
 from innkeep.sources.tables import Tables
 
 
@@ -403,25 +404,15 @@ def hotel_geo_anomalies(t: Tables, as_of) -> DataFrame:
     reverse; else none. Medians ignore NULLs and average the two middle values.
     """
     kpis = hotel_geo_kpis(t, as_of)
-    # Exact medians: the lower middle is percentile_disc(0.5); the upper middle is
-    # the same percentile taken over the negated values.
-    med = kpis.agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_revenue)").alias("r_lo"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY -total_revenue)").alias("r_hi"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY occupancy_rate)").alias("o_lo"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY -occupancy_rate)").alias("o_hi"),
-    )
-    # Four numbers, one per hotel-level median bound.
-    m = med.first()
-    rev2, occ2 = F.col("total_revenue") * 2, F.col("occupancy_rate") * 2
-
-    def twice_median(lo, hi):
-        return F.lit(None) if lo is None else F.lit(lo - hi)
-
-    rev_mid, occ_mid = twice_median(m["r_lo"], m["r_hi"]), twice_median(m["o_lo"], m["o_hi"])
+    # Exact medians: only the one or two middle values of each measure reach the driver.
+    rev_median = exact_median(kpis, "total_revenue")
+    occ_median = exact_median(kpis, "occupancy_rate")
+    rev, occ = F.col("total_revenue"), F.col("occupancy_rate")
+    rev_mid = F.lit(None) if rev_median is None else F.lit(rev_median)
+    occ_mid = F.lit(None) if occ_median is None else F.lit(occ_median)
     flag = (
-        F.when((rev2 > rev_mid) & (occ2 < occ_mid), "underfilled")
-        .when((rev2 < rev_mid) & (occ2 > occ_mid), "underpriced")
+        F.when((rev > rev_mid) & (occ < occ_mid), "underfilled")
+        .when((rev < rev_mid) & (occ > occ_mid), "underpriced")
         .otherwise("none")
     )
     return kpis.select(*kpis.columns, flag.alias("anomaly"))

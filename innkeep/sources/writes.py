@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.exprs import as_datetime, ts
+from innkeep.plans.ranking import global_row_number
 from innkeep.sources.schema import SCHEMAS
 from innkeep.sources.tables import conform
 
@@ -52,18 +53,9 @@ def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str, order_by: list
     """
     if start_after is None:
         start_after = existing.agg(F.max(id_col)).first()[0] or 0
-    spark = rows.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = rows.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(
-        id_col, (F.col("_local") + F.col("_offset") + F.lit(int(start_after))).cast("long")
-    ).drop("_part", "_local", "_offset")
+    numbered = global_row_number(rows, order, "_position")
+    return numbered.withColumn(id_col, (F.col("_position") + F.lit(int(start_after))).cast("long")).drop("_position")
 
 
 def append_rows(rows: DataFrame, table: str, path: str) -> DataFrame:

@@ -36,3 +36,16 @@ def test_assign_ids_on_empty_table_start_at_one(spark):
     existing = spark.createDataFrame([], "guest_service_id bigint")
     out = assign_ids(new, existing, "guest_service_id", ["k"]).collect()
     assert sorted((r.k, r.guest_service_id) for r in out) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_exact_median(spark):
+    import statistics
+
+    from innkeep.plans.ranking import exact_median
+
+    rng = random.Random(11)
+    for n in (1, 2, 7, 100, 101):
+        values = [D(rng.randrange(0, 30)) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v decimal(38,2)")
+        assert exact_median(df, "v") == statistics.median(values)
+    assert exact_median(spark.createDataFrame([(None,)], "v decimal(38,2)"), "v") is None
