@@ -376,7 +376,8 @@ def booking_admission_stream(spark: SparkSession, path: str) -> DataFrame:
     """Streams bookings entered since the batch date against the older ones."""
     target, checkpoint = _stream_dirs(spark, "booking_admission")
     stored, _ = _entered_since(load_tables(spark, path).reservations, BATCH_SINCE)
-    arriving = conform(read_table_stream(spark, path, "reservations"), "reservations")
+    # One arriving file is one batch: the verdict is per file, as for one insert statement.
+    arriving = conform(read_table_stream(spark, path, "reservations", max_files_per_trigger=1), "reservations")
     arriving = arriving.where(F.col("reservation_date") >= F.lit(BATCH_SINCE).cast("timestamp_ntz"))
     return streams.booking_admission_stream(arriving, stored, target, checkpoint)
 
