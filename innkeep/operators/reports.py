@@ -23,6 +23,7 @@ from innkeep.functions.exprs import (
 from innkeep.operators.facts import payment_totals, service_line_base
 from innkeep.operators.views import HOTEL_GEO_KPIS_SQL, SERVICE_LINE_BASE_SQL, hotel_geo_kpis
 from innkeep.plans.ranking import exact_median
+from innkeep.plans.storage import cut_lineage
 from innkeep.sources.tables import Tables
 
 
@@ -403,7 +404,9 @@ def hotel_geo_anomalies(t: Tables, as_of) -> DataFrame:
     underfilled: revenue above its median, occupancy below; underpriced: the
     reverse; else none. Medians ignore NULLs and average the two middle values.
     """
-    kpis = hotel_geo_kpis(t, as_of)
+    # One row per hotel, computed once in the shared checkpoint folder and reused by
+    # both medians and the flags.
+    kpis = cut_lineage(hotel_geo_kpis(t, as_of))
     # Exact medians: only the one or two middle values of each measure reach the driver.
     rev_median = exact_median(kpis, "total_revenue")
     occ_median = exact_median(kpis, "occupancy_rate")
