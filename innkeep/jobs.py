@@ -140,6 +140,18 @@ def hotel_performance_report(spark: SparkSession, path: str) -> DataFrame:
     return pipelines.publish_hotel_performance(load_tables(spark, path), PERIOD_START, PERIOD_END, out)
 
 
+def profitability_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """The profitability report of the export's year."""
+    out = new_output_dir(spark, "profitability")
+    return pipelines.publish_profitability(load_tables(spark, path), out, as_of=EXPORT_AS_OF)
+
+
+def arrivals_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """Arrivals of the export's day, listed and summarised."""
+    out = new_output_dir(spark, "arrivals")
+    return pipelines.publish_arrivals(load_tables(spark, path), EXPORT_AS_OF.date(), out)
+
+
 def arrival_report(spark: SparkSession, path: str) -> DataFrame:
     return reports.arrival_report(load_tables(spark, path), ARRIVAL_DATE)
 

@@ -1,14 +1,10 @@
 """Guest identity resolution: group guest records that belong to one person.
 
 Records are linked through shared normalised passports and emails, and a
-person is a connected group of links. The components are found with
-iterative min-label propagation over the bipartite guest-to-identifier
-graph, entirely in DataFrames: each identifier takes the smallest label of
-its guests and each guest the smallest label of its identifiers, plus a
-pointer-jumping step that follows labels to their own labels. Only star
-edges (guest to identifier) are used, never all pairs of a group, so an
-identifier shared by a third of all guests costs one aggregate, not a
-quadratic join. Lineage is cut every round in the shared checkpoint folder.
+person is a connected group of links. Each identifier that several guests
+share ties them to the smallest of their ids (star edges, never all pairs), so
+one shared by a third of all guests costs one aggregate. Identifiers of a
+single guest link nothing and leave before the components are sought.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.plans.storage import cut_lineage
+from innkeep.plans.components import connected_components
 
 
 def guest_identifiers(guests: DataFrame) -> DataFrame:
@@ -30,35 +26,16 @@ def guest_identifiers(guests: DataFrame) -> DataFrame:
     return edges.where(F.col("ident").isNotNull() & ~F.col("ident").isin("p:", "e:")).distinct()
 
 
-def guest_identity_resolution(guests: DataFrame, max_rounds: int = 50) -> DataFrame:
+def guest_identity_resolution(guests: DataFrame) -> DataFrame:
     """One row per guest: ``guest_id``, ``person_id`` (smallest id in its group), ``group_size``."""
-    edges = cut_lineage(guest_identifiers(guests))
-    labels = guests.select("guest_id").distinct().withColumn("label", F.col("guest_id"))
-    for _ in range(max_rounds):
-        ident_label = edges.join(labels, "guest_id").groupBy("ident").agg(F.min("label").alias("ilabel"))
-        proposed = edges.join(ident_label, "ident").groupBy("guest_id").agg(F.min("ilabel").alias("proposed"))
-        stepped = labels.join(proposed, "guest_id", "left").select(
-            "guest_id", F.least("label", F.coalesce("proposed", "label")).alias("label")
-        )
-        # Pointer jumping: a guest also takes the label of the guest its label names.
-        jump = stepped.select(F.col("guest_id").alias("label"), F.col("label").alias("jumped"))
-        new = stepped.join(jump, "label", "left").select(
-            "guest_id", F.least("label", F.coalesce("jumped", "label")).alias("label")
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "guest_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    ids = guests.select("guest_id")
-    return ids.join(labels, "guest_id").join(sizes, "label").select(
-        "guest_id", F.col("label").alias("person_id"), "group_size"
-    )
+    identifiers = guest_identifiers(guests)
+    shared = identifiers.groupBy("ident").agg(
+        F.min("guest_id").alias("first_guest"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    persons = connected_components(identifiers.join(shared, "ident"), "guest_id", "first_guest")
+    labels = guests.select("guest_id").join(persons, F.col("guest_id") == F.col("node"), "left").select(
+        "guest_id", F.coalesce("component", "guest_id").alias("person_id"))
+    sizes = labels.distinct().groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "person_id").select("guest_id", "person_id", "group_size")
 
 
 GUEST_IDENTITY_RESOLUTION_SQL = """

@@ -12,9 +12,9 @@ from innkeep.sources.tables import Tables
 
 
 def table_row_counts(t: Tables) -> DataFrame:
-    """Row counts of the hotels, rooms, guests, reservations and payments tables."""
+    """Row counts of the hotels, rooms, guests, reservations and payments tables; 0 for an empty one."""
     frames = [
-        getattr(t, name).select(F.lit(name).alias("table_name")).groupBy("table_name").count()
+        getattr(t, name).agg(F.count(F.lit(1)).alias("count")).withColumn("table_name", F.lit(name))
         for name in ("hotels", "rooms", "guests", "reservations", "payments")
     ]
     out = frames[0]

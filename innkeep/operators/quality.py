@@ -126,13 +126,17 @@ def check_violations(t: Tables) -> DataFrame:
 def length_violations(t: Tables) -> DataFrame:
     """Text longer than its declared width, counted in Unicode code points, untrimmed."""
     frames = []
-    for table, column, width in TEXT_WIDTHS:
-        df = getattr(t, table)
+    for table in dict.fromkeys(table for table, _, _ in TEXT_WIDTHS):
+        widths = [(column, width) for name, column, width in TEXT_WIDTHS if name == table]
+        # One pass per table: each row lists the columns that are too long.
+        found = F.array_compact(F.array(*[
+            F.when(F.length(column) > width, F.struct(F.lit(f"length:{column}").alias("rule"), F.length(column).alias("length")))
+            for column, width in widths
+        ]))
         frames.append(
-            df.where(F.length(column) > width).select(
-                F.lit(table).alias("table_name"), F.lit(f"length:{column}").alias("rule"),
-                row_key(table).alias("row_key"), F.length(column).alias("length"),
-            )
+            getattr(t, table).where(reduce(lambda a, b: a | b, [F.length(column) > width for column, width in widths]))
+            .select(row_key(table).alias("row_key"), F.explode(found).alias("found"))
+            .select(F.lit(table).alias("table_name"), "found.rule", "row_key", "found.length")
         )
     return _union(frames, _COLUMNS + ["length"]).distinct()
 

@@ -34,6 +34,13 @@ def _period(start, end) -> tuple[dt.datetime, dt.datetime]:
     return s, e
 
 
+def report_period(start=None, end=None, as_of=None) -> tuple[dt.date, dt.date]:
+    """The period of a report; an omitted bound is the first or last day of the year of ``as_of`` (now)."""
+    year = (as_datetime(as_of) if as_of is not None else dt.datetime.now()).year
+    return (as_date(start) if start is not None else dt.date(year, 1, 1),
+            as_date(end) if end is not None else dt.date(year, 12, 31))
+
+
 def _inside(c: str, start, end):
     """A recorded time inside the period: from start 00:00 up to end 00:00, both included."""
     s, e = _period(start, end)
@@ -167,14 +174,16 @@ SELECT hotel_id, guest_id, guest_name, total_spent FROM (
 """
 
 
-def hotel_performance(t: Tables, start, end, hotel_id: int | None = None) -> DataFrame:
+def hotel_performance(t: Tables, start=None, end=None, hotel_id: int | None = None, as_of=None) -> DataFrame:
     """Per hotel KPI table for a period: stays, nights, revenue, ADR, RevPAR, loyal guest.
 
+    Either bound may be left out; see :func:`report_period`.
+
     Room revenue is every payment dated in the period, so paid services count
     in both revenues. ADR = room revenue / nights (0 without nights); RevPAR =
     room revenue / (declared rooms x days of the period, both ends counted).
     """
-    s, e = _period(start, end)
+    s, e = _period(*report_period(start, end, as_of))
     days = (e - s).days + 1
     hotels = t.hotels.select("hotel_id", "hotel_name", "stars", "total_rooms")
     if hotel_id is not None:
@@ -239,6 +248,12 @@ def arrival_report(t: Tables, target_date, hotel_ids: str | Sequence[int] | None
     after the planned date -> late_arrival; planned for the date ->
     expected_today; else future_reservation.
     """
+    return arrivals(t, target_date, hotel_ids, room_type_ids).drop("hotel_id").orderBy("type_name", "room_number")
+
+
+def arrivals(t: Tables, target_date, hotel_ids: str | Sequence[int] | None = None,
+             room_type_ids: str | Sequence[int] | None = None) -> DataFrame:
+    """The rows of :func:`arrival_report` with the booked hotel's id, unsorted."""
     day = date(target_date)
     bookings = t.reservations.where((F.col("check_in_plan") <= day) & (F.col("check_out_plan") >= day))
     hotels, types = _id_list(hotel_ids), _id_list(room_type_ids)
@@ -269,8 +284,8 @@ def arrival_report(t: Tables, target_date, hotel_ids: str | Sequence[int] | None
         "reservation_id", "hotel_name", "room_number", "type_name", strict_name().alias("guest_name"),
         "guest_phone", "check_in_plan", "check_out_plan", "check_in_fact", "check_out_fact", "daily_price",
         nights.alias("nights"), money(F.col("daily_price") * nights.cast(DecimalType(10, 0))).alias("stay_amount"),
-        status.alias("arrival_status"),
-    ).orderBy("type_name", "room_number")
+        status.alias("arrival_status"), "hotel_id",
+    )
 
 
 ARRIVAL_REPORT_SQL = """
@@ -292,7 +307,10 @@ WHERE r.check_in_plan <= DATE '2026-01-20' AND r.check_out_plan >= DATE '2026-01
 
 def arrival_summary(t: Tables, target_date, hotel_ids=None, room_type_ids=None) -> DataFrame:
     """The arrival report rolled up by hotel, room type and guest with subtotals."""
-    rows = arrival_report(t, target_date, hotel_ids, room_type_ids)
+    return summarise_arrivals(arrivals(t, target_date, hotel_ids, room_type_ids))
+
+
+def summarise_arrivals(rows: DataFrame) -> DataFrame:
     rolled = rows.rollup("hotel_name", "type_name", "guest_name").agg(
         F.sum("nights").cast("long").alias("nights"),
         money(F.sum("stay_amount")).alias("stay_amount"),
@@ -313,6 +331,16 @@ FROM a GROUP BY ROLLUP (hotel_name, type_name, guest_name)
 """
 
 
+def profitability(t: Tables, start=None, end=None, as_of=None) -> DataFrame:
+    """Per hotel the KPIs of the period, what was planned for it, and the best-paying guest of all time."""
+    start, end = report_period(start, end, as_of)
+    plan = plan_vs_actual(t, start, end).select("hotel_id", "planned_arrivals", "planned_nights")
+    best = top_spender_by_hotel(t).select(
+        "hotel_id", F.col("guest_id").alias("best_guest_id"), F.col("guest_name").alias("best_guest"),
+        F.col("total_spent").alias("best_guest_spent"))
+    return hotel_performance(t, start, end).drop("loyal_guest").join(plan, "hotel_id", "left").join(best, "hotel_id", "left")
+
+
 def plan_vs_actual(t: Tables, start, end) -> DataFrame:
     """Planned arrivals and nights (bookings planned wholly inside the period) beside nights sold."""
     s, e = _period(start, end)

@@ -64,6 +64,10 @@ def dashboard_datasets(t: Tables, as_of: dt.datetime, lines: DataFrame | None =
             "service_sales_mix": reports.service_sales_mix(t, lines=lines),
             "hotel_geo_anomalies": reports.hotel_geo_anomalies(t, as_of),
             "top_spender_by_hotel": reports.top_spender_by_hotel(t),
+            "hotel_performance": reports.hotel_performance(t, as_of=as_of),
+            "plan_vs_actual": reports.plan_vs_actual(t, *reports.report_period(as_of=as_of)),
+            "arrival_report": reports.arrival_report(t, as_of.date()),
+            "arrival_summary": reports.arrival_summary(t, as_of.date()),
         }
     )
     return out
@@ -91,6 +95,26 @@ def refresh_dashboard_datasets(t: Tables, as_of: dt.datetime, target: str) -> Da
     return spark.createDataFrame(rows, "dataset string, path string, row_count bigint")
 
 
+def publish_profitability(t: Tables, target: str, start=None, end=None, as_of=None) -> DataFrame:
+    """Write the profitability report to ``target`` and return it read back; either bound may be left out."""
+    reports.profitability(t, start, end, as_of).write.parquet(target)
+    return t.hotels.sparkSession.read.parquet(target)
+
+
+def publish_arrivals(t: Tables, day: dt.date, target: str) -> DataFrame:
+    """Write the day's arrivals to ``target/list`` and their summary to ``target/summary``.
+
+    Returns arrivals, nights and planned revenue per booked hotel and arrival status.
+    """
+    path = os.path.join(target, "list")
+    reports.arrivals(t, day).write.parquet(path)
+    listed = t.hotels.sparkSession.read.parquet(path)
+    reports.summarise_arrivals(listed).write.parquet(os.path.join(target, "summary"))
+    return listed.groupBy("hotel_id", "arrival_status").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.sum("nights").cast("long").alias("nights"),
+        F.sum("stay_amount").cast("decimal(38,2)").alias("stay_amount"))
+
+
 def publish_deduplicated_payments(payments: DataFrame, target: str) -> DataFrame:
     """Write payments with exact replays collapsed; return each distinct row with its copy count."""
     counted = quality.payment_replays(payments)

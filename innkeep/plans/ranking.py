@@ -4,7 +4,9 @@ A window with ``orderBy`` and no ``partitionBy`` sorts the whole input in a
 single partition. Here the distinct values are range-partitioned, ranked
 inside each range, and shifted by the sizes of the earlier ranges; the range
 sizes are one row per partition, so broadcasting them is bounded by the
-partition count.
+partition count. The partitioned rows are written to the shared checkpoint
+folder before they are counted and numbered: range boundaries come from a
+sample, and two samplings of the same rows need not agree.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.plans.storage import cut_lineage
+
 
 def global_dense_rank(df: DataFrame, value: str, rank_col: str = "rank",
                       descending: bool = True, partitions: int | None = None) -> DataFrame:
@@ -25,7 +29,7 @@ def global_dense_rank(df: DataFrame, value: str, rank_col: str = "rank",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     distinct = df.select(value).distinct()
-    ranged = distinct.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(distinct.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,7 +50,7 @@ def global_row_number(df: DataFrame, order: list, col: str = "row_number",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

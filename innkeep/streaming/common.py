@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from innkeep.sources.schema import SCHEMAS
+from innkeep.sources.tables import table_path
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, suffix: str = ".parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` in ``folder`` (those named ``<table><suffix>``, or any
-    file when the folder holds only that table) with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*{suffix}")
+    """Stream ``<folder>/<table><suffix>``, one file or a folder of part files, with its declared schema.
+
+    A missing table is an error.
+    """
+    path = table_path(folder, table, suffix)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}{suffix}"):
+        return reader.option("pathGlobFilter", f"{table}{suffix}").parquet(folder)
+    return reader.parquet(path)
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -41,7 +48,9 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     """All batch outputs under ``root`` (only batches before ``before`` if given); empty if none yet."""
     try:
         df = spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
     if before is not None:
         df = df.where(F.col("batch") < before)

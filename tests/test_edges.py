@@ -159,3 +159,22 @@ def test_arrival_report_id_lists(spark):
     assert reports.arrival_report(t, day, None).count() == 1
     assert reports.arrival_report(t, day, "2,3").count() == 0
     assert reports.arrival_report(t, day, [1], room_type_ids="2").count() == 0
+
+
+def test_empty_tables_count_zero_rows(spark):
+    from innkeep.operators.occupancy import table_row_counts
+    from tables import make_tables
+
+    counts = {r.table_name: r.row_count for r in table_row_counts(make_tables(spark)).collect()}
+    assert counts == dict.fromkeys(("hotels", "rooms", "guests", "reservations", "payments"), 0)
+
+
+def test_either_bound_of_a_report_may_be_left_out():
+    import datetime as dt
+
+    from innkeep.operators.reports import report_period
+
+    as_of = dt.datetime(2026, 1, 31, 12)
+    assert report_period(as_of=as_of) == (dt.date(2026, 1, 1), dt.date(2026, 12, 31))
+    assert report_period("2025-03-01", None, as_of) == (dt.date(2025, 3, 1), dt.date(2026, 12, 31))
+    assert report_period(None, "2026-02-01", as_of) == (dt.date(2026, 1, 1), dt.date(2026, 2, 1))

@@ -59,3 +59,13 @@ def test_matches_union_find_on_data(spark, data_dir):
     got = {r.guest_id: (r.person_id, r.group_size) for r in guest_identity_resolution(guests).collect()}
     rows = [(r.guest_id, r.passport_number, r.email) for r in guests.collect()]
     assert got == _union_find(rows)
+
+
+def test_long_descending_chain_is_one_person(spark):
+    # Made-up passports and emails: each guest shares one identifier with the next.
+    n = 200
+    rows = [(n - i, None, None, f"P{i // 2}", None, f"e{(i + 1) // 2}@x") for i in range(n)]
+    guests = spark.createDataFrame(rows, "guest_id bigint, first_name string, last_name string, "
+                                         "passport_number string, phone string, email string")
+    got = guest_identity_resolution(guests).collect()
+    assert len(got) == n and {(r.person_id, r.group_size) for r in got} == {(1, n)}

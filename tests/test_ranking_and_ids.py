@@ -49,3 +49,25 @@ def test_exact_median(spark):
         df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v decimal(38,2)")
         assert exact_median(df, "v") == statistics.median(values)
     assert exact_median(spark.createDataFrame([(None,)], "v decimal(38,2)"), "v") is None
+
+
+def test_assign_ids_are_consecutive_on_many_rows_with_other_columns(spark):
+    new = spark.range(200_000).select(
+        F.xxhash64("id").alias("k"), F.col("id").cast("string").alias("name"), (F.col("id") % 7).alias("room"))
+    existing = spark.createDataFrame([(10,)], "booking_id bigint")
+    out = assign_ids(new, existing, "booking_id", ["k"])
+    found = out.agg(F.count(F.lit(1)), F.count_distinct("booking_id"), F.min("booking_id"), F.max("booking_id")).first()
+    assert tuple(found) == (200_000, 200_000, 11, 200_010)
+    before = out.select((F.col("booking_id") + 1).alias("booking_id"), F.col("k").alias("earlier"))
+    assert out.join(before, "booking_id").where("earlier > k").count() == 0
+
+
+def test_ranks_do_not_depend_on_reused_exchanges(spark):
+    df = spark.range(50_000).select("id", F.pmod(F.xxhash64("id"), F.lit(20_000)).cast("decimal(38,2)").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = global_dense_rank(df, "v", "rank", partitions=8)
+        expected = df.withColumn("expected", F.dense_rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
+        assert got.join(expected.select("id", "expected"), "id").where("rank != expected").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

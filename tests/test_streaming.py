@@ -129,3 +129,29 @@ def test_booking_admission_stream_rejects_only_conflicting_batches(spark, data_d
     assert verdicts == [(0, True), (1, False)]
     admitted = spark.read.parquet(f"{scratch}/out/admitted").drop("batch")
     assert admitted.count() == later.count()
+
+
+def test_registered_jobs_read_tables_stored_as_folders(spark, data_dir, scratch):
+    import shutil
+
+    from innkeep import jobs
+
+    source = os.path.join(data_dir, "sf0.001")
+    for name in os.listdir(source):
+        if name in ("payments.parquet", "reservations.parquet", "check_info.parquet", "guest_services.parquet"):
+            spark.read.parquet(os.path.join(source, name)).coalesce(1).write.parquet(os.path.join(scratch, name))
+        elif os.path.isfile(os.path.join(source, name)):
+            shutil.copy(os.path.join(source, name), scratch)
+    for job in (jobs.streaming_hotel_revenue, jobs.streaming_service_sales_by_day, jobs.streaming_double_booking_alerts,
+                jobs.balance_upsert_stream, jobs.room_status_stream, jobs.booking_admission_stream):
+        assert _rows(job(spark, scratch).drop("batch_id")) == _rows(job(spark, source).drop("batch_id")), job.__name__
+
+
+def test_missing_table_is_an_error(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from innkeep.streaming.common import read_table_stream
+
+    with pytest.raises(AnalysisException):
+        read_table_stream(spark, scratch, "payments")
