@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 128 << 20
+ROW_BYTES = 64
 
 
-def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner",
-                  max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``small`` by broadcast while it holds at most ``max_rows`` rows, else by shuffle.
+def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner", extra_bytes: Column | None = None) -> DataFrame:
+    """Join ``small`` by broadcast while it holds at most ``BROADCAST_BYTES``, else by shuffle.
 
-    Counting reads ``small`` once, so pass a materialised table of narrow rows.
+    A row counts as ``ROW_BYTES`` and ``extra_bytes``, which rows with arrays
+    should give. Measuring reads ``small`` once, so pass a materialised table.
     """
-    return large.join(F.broadcast(small) if small.count() <= max_rows else small, on, how)
+    size = F.lit(ROW_BYTES) if extra_bytes is None else F.lit(ROW_BYTES) + extra_bytes
+    held = small.agg(F.coalesce(F.sum(size.cast("bigint")), F.lit(0))).first()[0]
+    return large.join(F.broadcast(small) if held <= BROADCAST_BYTES else small, on, how)
