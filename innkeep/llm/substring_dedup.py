@@ -199,9 +199,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.collect_set(F.when(F.col("often"), F.col("minimiser"))).alias("frequent")))
 
     travelling = marks.agg(F.coalesce(F.sum(F.size("shared") + F.size("frequent")), F.lit(0))).first()[0]
-    packed = _packed_windows(join_measured(texts, marks, "key"), window, anchor, 1 + travelling // BUCKET_PLACES)
+    packed = _packed_windows(join_measured(
+        texts, marks, "key", extra_bytes=8 * (F.size("shared") + F.size("frequent"))), window, anchor, 1 + travelling // BUCKET_PLACES)
     repeated = _count_in_buckets(packed, window)
     shift = F.transform("spans", lambda s: F.struct((s.lo + F.col("start")).alias("lo"), (s.hi + F.col("start")).alias("hi")))
     spans = packed.select("id", "key", "start").distinct().join(repeated, "id").select("key", shift.alias("spans"))
     spans = cut_lineage(spans.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    return _without_spans(join_measured(docs, spans, "key", "left"))
+    return _without_spans(join_measured(docs, spans, "key", "left", 40 * F.size("spans")))
