@@ -35,7 +35,7 @@ LEAST_SURPRISE = 28.0
 LEARNED_SURPRISE = 16.0
 EM_STEPS = 30
 EPOCHS = 12
-SAMPLE_DOCS = 12000
+SAMPLE_DOCS = 8000
 
 
 def term_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +136,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     table, bias = np.zeros(1 << TABLE_BITS, np.float32), -30.0
     if len(known):
         each = [np.asarray(x.values) for x in sample["rows"]]
-        rows, text = np.concatenate(each), np.repeat(np.arange(len(each)), [len(r) for r in each])
+        rows, text = np.concatenate(each), np.repeat(np.arange(len(each), dtype=np.int32), [len(r) for r in each])
         listed = np.unique(term_features(pa.array(insults))[0][: len(insults)])
         voters = choose_voters(known, rows, text, listed)
         place = np.searchsorted(voters, rows)
