@@ -21,8 +21,11 @@ from innkeep.operators import (
     analyses,
     approx,
     bookings,
+    cancellations,
+    customers,
     forecast,
     identity,
+    ledger,
     occupancy,
     quality,
     reports,
@@ -31,7 +34,7 @@ from innkeep.operators import (
 )
 from innkeep.plans import pipelines
 from innkeep.plans.storage import new_output_dir
-from innkeep.sources.tables import conform, load_tables
+from innkeep.sources.tables import conform, load_tables, read_table
 from innkeep.streaming import jobs as streams
 from innkeep.streaming.common import read_table_stream
 
@@ -396,3 +399,40 @@ def booking_admission_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def monthly_hotel_kpis(spark: SparkSession, path: str) -> DataFrame:
     return reports.monthly_hotel_kpis(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def _cancelled(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, "cancelled_reservations")
+
+
+def booking_pace(spark: SparkSession, path: str) -> DataFrame:
+    return cancellations.booking_pace(load_tables(spark, path).reservations, _cancelled(spark, path), EXPORT_AS_OF)
+
+
+def cancellation_report(spark: SparkSession, path: str) -> DataFrame:
+    return cancellations.cancellation_report(load_tables(spark, path).reservations, _cancelled(spark, path))
+
+
+def occupancy_forecast_backtest(spark: SparkSession, path: str) -> DataFrame:
+    """The forecast's errors over the reporting period's months."""
+    return forecast.occupancy_forecast_backtest(load_tables(spark, path), _cancelled(spark, path), PERIOD_START)
+
+
+def rate_parity(spark: SparkSession, path: str) -> DataFrame:
+    return quality.rate_parity(load_tables(spark, path))
+
+
+def guest_retention_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return customers.guest_retention_cohorts(load_tables(spark, path))
+
+
+def guest_merge_profile(spark: SparkSession, path: str) -> DataFrame:
+    return customers.guest_merge_profile(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def service_affinity(spark: SparkSession, path: str) -> DataFrame:
+    return customers.service_affinity(load_tables(spark, path))
+
+
+def earned_revenue_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.earned_revenue_ledger(load_tables(spark, path), EXPORT_AS_OF)

@@ -69,6 +69,17 @@ def stay_totals(t: Tables) -> DataFrame:
     )
 
 
+def nights_by_month(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """``rows`` once per calendar month they touch, with ``month`` (first day) and the ``nights`` in it.
+
+    Nights run from ``start`` to the day before ``end``; rows without any drop out.
+    """
+    months = F.sequence(F.trunc(start, "month"), F.trunc(F.date_sub(end, 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    in_month = F.datediff(F.least(F.col(end), F.add_months("month", 1)), F.greatest(F.col(start), F.col("month")))
+    return rows.where(F.col(end) > F.col(start)).withColumn("month", F.explode(months)).withColumn(
+        "nights", in_month.cast("long"))
+
+
 def stay_context(t: Tables, with_guest: bool = True) -> DataFrame:
     """Per stay: its booking's hotel and guest (and the guest's display name).
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innkeep.functions.exprs import as_datetime, ts
+from innkeep.functions.exprs import as_datetime, exact_ratio, money, ts
+from innkeep.operators.cancellations import all_bookings
+from innkeep.operators.facts import nights_by_month
 from innkeep.sources.tables import Tables
 
 
@@ -22,14 +24,8 @@ def _nights_by_month(bookings: DataFrame, start: str, end: str, lo: dt.date, hi:
         "hotel_id",
         F.greatest(F.col(start), F.lit(lo)).alias("_a"),
         F.least(F.col(end), F.lit(hi)).alias("_b"),
-    ).where(F.col("_b") > F.col("_a"))
-    months = clipped.select(
-        "hotel_id", "_a", "_b",
-        F.explode(F.sequence(F.trunc("_a", "month"), F.trunc(F.date_sub("_b", 1), "month"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
-    nights = F.datediff(F.least(F.col("_b"), F.add_months("month", 1)), F.greatest(F.col("_a"), F.col("month")))
-    return months.groupBy("hotel_id", "month").agg(F.sum(nights).cast("long").alias("nights"))
+    return nights_by_month(clipped, "_a", "_b").groupBy("hotel_id", "month").agg(F.sum("nights").alias("nights"))
 
 
 def occupancy_forecast(t: Tables, as_of, horizon_months: int = 6) -> DataFrame:
@@ -75,6 +71,74 @@ def occupancy_forecast(t: Tables, as_of, horizon_months: int = 6) -> DataFrame:
     return filled.withColumn("forecast_nights", F.greatest(F.col("on_books_nights") + pickup, F.lit(0)).cast("long"))
 
 
+def occupancy_forecast_backtest(t: Tables, cancelled: DataFrame, first: dt.date, months: int = 12,
+                                horizons: int = 3) -> DataFrame:
+    """The pickup forecast for past months, made 1 to ``horizons`` months ahead, beside what was sold.
+
+    A month's forecast is what was on the books at its cutoff, plus the mean
+    pickup (nights sold minus nights booked at the same distance) of the 12
+    months before the cutoff. The cutoff is the start of the month for horizon
+    1, and a month earlier for each further one. ``last_year_nights`` is the
+    guess to beat.
+    """
+    start, end = _month_add(first, -12 - horizons), _month_add(first, months)
+    stays = t.check_info.where(F.col("check_out_fact").isNotNull()).join(
+        t.reservations.select("reservation_id", "hotel_id"), "reservation_id").select(
+        "hotel_id", F.to_date("check_in_fact").alias("a"), F.to_date("check_out_fact").alias("b"))
+    sold = _nights_by_month(stays, "a", "b", start, end).withColumnRenamed("nights", "sold")
+    plans = all_bookings(t.reservations, cancelled).where(
+        (F.col("check_out_plan") > F.lit(start)) & (F.col("check_in_plan") < F.lit(end)))
+
+    def booked(horizon: int):
+        cutoff = F.add_months("month", 1 - horizon).cast("timestamp_ntz")
+        known = (F.col("reservation_date") < cutoff) & (F.col("kept") | (F.col("cancelled_at") >= cutoff))
+        return F.sum(F.when(known, F.col("nights"))).alias(f"booked_{horizon}")
+
+    steps = range(1, horizons + 1)
+    books = nights_by_month(plans, "check_in_plan", "check_out_plan").groupBy("hotel_id", "month").agg(*map(booked, steps))
+    span = F.sequence(F.lit(start), F.lit(_month_add(end, -1)), F.expr("INTERVAL 1 MONTH"))
+    grid = t.hotels.select("hotel_id", F.explode(span).alias("month"))
+    rows = grid.join(sold, ["hotel_id", "month"], "left").join(books, ["hotel_id", "month"], "left").fillna(0)
+
+    by_month = Window.partitionBy("hotel_id").orderBy("month")
+    pickup = lambda h: F.sum(F.col("sold") - F.col(f"booked_{h}")).over(by_month.rowsBetween(-h - 11, -h))
+    ahead = F.explode(F.array(*[
+        F.struct(F.lit(h).alias("horizon"), F.col(f"booked_{h}").alias("booked_nights"), F.col(f"pickup_{h}").alias("pickup"))
+        for h in steps]))
+    rows = rows.withColumns({f"pickup_{h}": pickup(h) for h in steps}).withColumn(
+        "last_year_nights", F.lag("sold", 12).over(by_month)).where(F.col("month") >= F.lit(first))
+    rows = rows.select("hotel_id", "month", "sold", "last_year_nights", ahead.alias("f")).select("*", "f.*")
+    forecast = exact_ratio(12 * F.col("booked_nights") + F.col("pickup"), F.lit(12), num_scale=0, den_scale=0)
+    return rows.withColumn("forecast_nights", money(forecast)).select(
+        "hotel_id", "month", "horizon", "booked_nights", "forecast_nights", F.col("sold").alias("nights_sold"),
+        "last_year_nights", money(F.col("forecast_nights") - F.col("sold")).alias("error"))
+
+
+OCCUPANCY_FORECAST_BACKTEST_SQL = """
+WITH st AS (SELECT r.hotel_id, unnest(range(c.check_in_fact::DATE, c.check_out_fact::DATE, INTERVAL 1 DAY))::DATE AS night
+  FROM check_info c JOIN reservations r ON r.reservation_id = c.reservation_id WHERE c.check_out_fact IS NOT NULL),
+sold AS (SELECT hotel_id, date_trunc('month', night)::DATE AS month, count(*) AS n FROM st GROUP BY 1, 2),
+bk AS (SELECT hotel_id, check_in_plan AS a, check_out_plan AS z, reservation_date AS made, TIMESTAMP '9999-01-01' AS gone FROM reservations
+  UNION ALL SELECT hotel_id, check_in_plan, check_out_plan, reservation_date, cancelled_at FROM cancelled_reservations),
+bn AS (SELECT hotel_id, made, gone, date_trunc('month', unnest(range(a, z, INTERVAL 1 DAY)))::DATE AS month FROM bk),
+h AS (SELECT unnest([1, 2, 3]) AS horizon),
+booked AS (SELECT hotel_id, month, horizon, count(*) AS n FROM bn, h
+  WHERE made < month - to_months(horizon - 1) AND gone >= month - to_months(horizon - 1) GROUP BY 1, 2, 3),
+m AS (SELECT unnest(range(DATE '2023-10-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE AS month),
+g AS (SELECT o.hotel_id, m.month, h.horizon, coalesce(b.n, 0) AS booked, coalesce(s.n, 0) AS sold
+  FROM hotels o CROSS JOIN m CROSS JOIN h LEFT JOIN booked b ON b.hotel_id = o.hotel_id AND b.month = m.month AND b.horizon = h.horizon
+  LEFT JOIN sold s ON s.hotel_id = o.hotel_id AND s.month = m.month),
+f AS (SELECT x.hotel_id, x.month, x.horizon, x.booked, x.sold,
+    round(((12 * x.booked + sum(y.sold - y.booked))::DECIMAL(18, 0) * 100 / 12)::DECIMAL(28, 6), 0)::DECIMAL(38, 0) AS cents
+  FROM g x JOIN g y ON y.hotel_id = x.hotel_id AND y.horizon = x.horizon
+    AND y.month < x.month - to_months(x.horizon - 1) AND y.month >= x.month - to_months(x.horizon + 11)
+  WHERE x.month >= DATE '2025-01-01' GROUP BY 1, 2, 3, 4, 5)
+SELECT f.hotel_id, f.month, f.horizon::INTEGER AS horizon, f.booked::BIGINT AS booked_nights, (cents / 100)::DECIMAL(38,2) AS forecast_nights,
+  f.sold::BIGINT AS nights_sold, coalesce(l.n, 0)::BIGINT AS last_year_nights, (cents / 100 - f.sold)::DECIMAL(38,2) AS error
+FROM f LEFT JOIN sold l ON l.hotel_id = f.hotel_id AND l.month = f.month - INTERVAL 1 YEAR
+"""
+
+
 def no_show_features(t: Tables, as_of) -> DataFrame:
     """Per booking: label (for bookings already due), split and numeric features.
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.functions.exprs import money
 from innkeep.sources.schema import (
     FOREIGN_KEYS,
     NOT_NULL,
@@ -224,6 +225,34 @@ def unpriced_bookings(t: Tables) -> DataFrame:
     )
 
 
+def rate_parity(t: Tables) -> DataFrame:
+    """Bookings whose hotel has no price for the room's type although other hotels do, with the gap of theirs.
+
+    NULL, 0 and negative values are no price.
+    """
+    prices = t.hotel_room_prices.where(F.col("price") > 0)
+    elsewhere = prices.groupBy("room_type_id").agg(
+        F.count_distinct("hotel_id").alias("other_hotels"),
+        F.min("price").alias("lowest_price"), F.max("price").alias("highest_price"))
+    return (
+        t.reservations.select("reservation_id", "hotel_id", "room_id")
+        .join(t.rooms.select("room_id", "room_type_id"), "room_id")
+        .join(prices.select("hotel_id", "room_type_id"), ["hotel_id", "room_type_id"], "left_anti")
+        .join(elsewhere, "room_type_id")
+        .select("reservation_id", "hotel_id", "room_type_id", "other_hotels", "lowest_price", "highest_price",
+                money(F.col("highest_price") - F.col("lowest_price")).alias("price_gap"))
+    )
+
+
+RATE_PARITY_SQL = """
+WITH p AS (SELECT DISTINCT hotel_id, room_type_id, price FROM hotel_room_prices WHERE price > 0)
+SELECT r.reservation_id, r.hotel_id, ro.room_type_id, count(DISTINCT p.hotel_id)::BIGINT AS other_hotels,
+  min(p.price) AS lowest_price, max(p.price) AS highest_price, (max(p.price) - min(p.price))::DECIMAL(38,2) AS price_gap
+FROM reservations r JOIN rooms ro ON ro.room_id = r.room_id JOIN p ON p.room_type_id = ro.room_type_id
+GROUP BY 1, 2, 3 HAVING NOT bool_or(p.hotel_id = r.hotel_id)
+"""
+
+
 def service_lines_outside_stay(t: Tables) -> DataFrame:
     """Service lines dated before their stay began or after it ended (open stays have no end)."""
     lines = t.guest_services.where(F.col("service_date").isNotNull()).select(

@@ -105,6 +105,14 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Bookings that were called off leave ``reservations`` for a table beside the database's own twelve.
+SCHEMAS["cancelled_reservations"] = _schema(
+    *[(f.name, f.dataType) for f in SCHEMAS["reservations"].fields],
+    ("cancelled_at", TimestampNTZType()),
+    ("deposit", MONEY),
+    ("refund", MONEY),
+)
+
 # Primary key columns of each table.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "room_statuses": ("status_id",),

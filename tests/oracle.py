@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import duckdb
 
-from innkeep.sources.schema import TABLE_NAMES
+from innkeep.sources.schema import SCHEMAS
 
 
 def duck(path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(path, name)}.parquet')")
     return con
 

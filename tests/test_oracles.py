@@ -6,7 +6,9 @@ import pytest
 
 import oracle
 from innkeep import jobs
-from innkeep.operators import analyses, bookings, identity, occupancy, quality, reports, segments, views
+from innkeep.operators import (
+    analyses, bookings, cancellations, customers, forecast, identity, ledger, occupancy, quality, reports, segments, views,
+)
 from innkeep.plans import pipelines
 from innkeep.streaming import jobs as streams
 
@@ -77,6 +79,14 @@ CASES = {
     "room_status_stream": streams.ROOM_STATUS_STREAM_SQL,
     "guest_identity_resolution": identity.GUEST_IDENTITY_RESOLUTION_SQL,
     "monthly_hotel_kpis": reports.MONTHLY_HOTEL_KPIS_SQL,
+    "booking_pace": cancellations.BOOKING_PACE_SQL,
+    "cancellation_report": cancellations.CANCELLATION_REPORT_SQL,
+    "occupancy_forecast_backtest": forecast.OCCUPANCY_FORECAST_BACKTEST_SQL,
+    "rate_parity": quality.RATE_PARITY_SQL,
+    "guest_retention_cohorts": customers.GUEST_RETENTION_COHORTS_SQL,
+    "guest_merge_profile": customers.GUEST_MERGE_PROFILE_SQL,
+    "service_affinity": customers.SERVICE_AFFINITY_SQL,
+    "earned_revenue_ledger": ledger.EARNED_REVENUE_LEDGER_SQL,
 }
 
 
