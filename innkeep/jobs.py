@@ -49,6 +49,10 @@ BATCH_SINCE = dt.date(2026, 1, 1)
 ARRIVAL_DATE = dt.date(2026, 1, 20)
 
 
+def _cancelled(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, "cancelled_reservations")
+
+
 def hotel_revenue(spark: SparkSession, path: str) -> DataFrame:
     return analyses.hotel_revenue(load_tables(spark, path))
 
@@ -349,7 +353,7 @@ def no_show_propensity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def occupancy_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return forecast.occupancy_forecast(load_tables(spark, path), EXPORT_AS_OF)
+    return forecast.occupancy_forecast(load_tables(spark, path), _cancelled(spark, path), EXPORT_AS_OF)
 
 
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -401,10 +405,6 @@ def monthly_hotel_kpis(spark: SparkSession, path: str) -> DataFrame:
     return reports.monthly_hotel_kpis(load_tables(spark, path), EXPORT_AS_OF)
 
 
-def _cancelled(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, "cancelled_reservations")
-
-
 def booking_pace(spark: SparkSession, path: str) -> DataFrame:
     return cancellations.booking_pace(load_tables(spark, path).reservations, _cancelled(spark, path), EXPORT_AS_OF)
 

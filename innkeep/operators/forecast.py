@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.exprs import as_datetime, exact_ratio, money, ts
-from innkeep.operators.cancellations import all_bookings
+from innkeep.operators.cancellations import all_bookings, on_books
 from innkeep.operators.facts import nights_by_month
 from innkeep.sources.tables import Tables
 
@@ -18,57 +18,53 @@ def _month_add(d: dt.date, months: int) -> dt.date:
     return dt.date(d.year + m // 12, m % 12 + 1, 1)
 
 
-def _nights_by_month(bookings: DataFrame, start: str, end: str, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Nights of ``[start, end)`` ranges falling in each month within ``[lo, hi)``, per hotel."""
-    clipped = bookings.select(
-        "hotel_id",
-        F.greatest(F.col(start), F.lit(lo)).alias("_a"),
-        F.least(F.col(end), F.lit(hi)).alias("_b"),
-    )
-    return nights_by_month(clipped, "_a", "_b").groupBy("hotel_id", "month").agg(F.sum("nights").alias("nights"))
+def _nights_sold(t: Tables, lo: dt.date, hi: dt.date) -> DataFrame:
+    """``(hotel_id, month, sold)``: nights of finished stays in each month within ``[lo, hi)``, per booked hotel."""
+    stays = t.check_info.where(F.col("check_out_fact").isNotNull()).join(
+        t.reservations.select("reservation_id", "hotel_id"), "reservation_id").select(
+        "hotel_id", F.greatest(F.to_date("check_in_fact"), F.lit(lo)).alias("a"),
+        F.least(F.to_date("check_out_fact"), F.lit(hi)).alias("b"))
+    return nights_by_month(stays, "a", "b").groupBy("hotel_id", "month").agg(F.sum("nights").alias("sold"))
 
 
-def occupancy_forecast(t: Tables, as_of, horizon_months: int = 6) -> DataFrame:
-    """Forecast room nights per hotel for the months after ``as_of`` by additive pickup.
+def occupancy_forecast(t: Tables, cancelled: DataFrame, as_of, horizon_months: int = 6) -> DataFrame:
+    """Forecast room nights per hotel for the months after that of ``as_of`` by mean pickup.
 
-    forecast = nights already on the books now + the pickup seen a year
-    earlier (nights finally sold in that month last year minus what was on
-    the books for it a year before ``as_of``), floored at 0. Only bookings
-    entered by ``as_of`` count as on the books; a NULL entry date counts as
-    entered.
+    forecast = nights on the books now + the mean, over the last 12 full
+    months, of the nights sold in the end minus those on the books when the
+    month was as far away as the forecast month is now; not below 0.
+    :func:`occupancy_forecast_backtest` measures this method on past months.
     """
     as_of = as_datetime(as_of)
-    first = _month_add(as_of.date().replace(day=1), 1)
-    end = _month_add(first, horizon_months)
-    ly_first, ly_end = _month_add(first, -12), _month_add(end, -12)
-    ly_as_of = as_of.replace(year=as_of.year - 1, day=min(as_of.day, 28) if as_of.month == 2 else as_of.day)
-
-    def entered_by(moment: dt.datetime):
-        return F.col("reservation_date").isNull() | (F.col("reservation_date") <= ts(moment))
-
-    plans = t.reservations.select("hotel_id", "check_in_plan", "check_out_plan", "reservation_date")
-    on_books = _nights_by_month(plans.where(entered_by(as_of)), "check_in_plan", "check_out_plan", first, end)
-    ly_books = _nights_by_month(plans.where(entered_by(ly_as_of)), "check_in_plan", "check_out_plan", ly_first, ly_end)
-    stays = t.check_info.join(t.reservations.select("reservation_id", "hotel_id"), "reservation_id").select(
-        "hotel_id", F.to_date("check_in_fact").alias("a"),
-        F.to_date(F.coalesce(F.col("check_out_fact"), ts(as_of))).alias("b"),
-    )
-    ly_final = _nights_by_month(stays, "a", "b", ly_first, ly_end)
-    months = [_month_add(first, i) for i in range(horizon_months)]
-    grid = t.hotels.select("hotel_id", F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
+    this_month = as_of.date().replace(day=1)
+    start, end = _month_add(this_month, -12), _month_add(this_month, horizon_months + 1)
+    steps = range(1, horizon_months + 1)
+    plans = all_bookings(t.reservations, cancelled).where(
+        (F.col("check_out_plan") > F.lit(start)) & (F.col("check_in_plan") < F.lit(end)))
+    back = F.lit(12 * this_month.year + this_month.month) - 12 * F.year("month") - F.month("month")
+
+    def booked(horizon: int):
+        then = ts(as_of) - F.make_ym_interval(F.lit(0), back + horizon)
+        known = (F.col("reservation_date") <= then) & (F.col("kept") | (F.col("cancelled_at") > then))
+        return F.sum(F.when((back > 0) & known, F.col("nights")))
+
+    books = nights_by_month(plans, "check_in_plan", "check_out_plan").groupBy("hotel_id", "month").agg(
+        F.sum(F.when((back < 0) & on_books(as_of), F.col("nights"))).alias("on_books_nights"),
+        *[booked(h).alias(f"booked_{h}") for h in steps])
+    span = F.sequence(F.lit(start), F.lit(_month_add(end, -1)), F.expr("INTERVAL 1 MONTH"))
     rows = (
-        grid.join(on_books.withColumnRenamed("nights", "on_books_nights"), ["hotel_id", "month"], "left")
-        .join(ly_final.select("hotel_id", F.add_months("month", 12).alias("month"), F.col("nights").alias("last_year_nights")),
-              ["hotel_id", "month"], "left")
-        .join(ly_books.select("hotel_id", F.add_months("month", 12).alias("month"),
-                              F.col("nights").alias("last_year_on_books")), ["hotel_id", "month"], "left")
+        t.hotels.select("hotel_id", F.explode(span).alias("month"))
+        .join(_nights_sold(t, start, this_month), ["hotel_id", "month"], "left")
+        .join(books, ["hotel_id", "month"], "left").fillna(0)
     )
-    filled = rows.select(
-        "hotel_id", "month",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("on_books_nights", "last_year_nights", "last_year_on_books")],
-    )
-    pickup = F.col("last_year_nights") - F.col("last_year_on_books")
-    return filled.withColumn("forecast_nights", F.greatest(F.col("on_books_nights") + pickup, F.lit(0)).cast("long"))
+    every = Window.partitionBy("hotel_id")
+    last_year = F.lag("sold", 12).over(every.orderBy("month"))
+    pickup = [F.sum(F.when(back > 0, F.col("sold") - F.col(f"booked_{h}"))).over(every) for h in steps]
+    rows = rows.withColumn("pickups", F.array(*pickup)).withColumn("last_year_nights", last_year).where(back < 0)
+    forecast = exact_ratio(12 * F.col("on_books_nights") + F.get("pickups", -back - 1), F.lit(12), places=0,
+                           num_scale=0, den_scale=0)
+    return rows.select("hotel_id", "month", "on_books_nights", "last_year_nights",
+                       F.greatest(forecast.cast("long"), F.lit(0)).alias("forecast_nights"))
 
 
 def occupancy_forecast_backtest(t: Tables, cancelled: DataFrame, first: dt.date, months: int = 12,
@@ -82,10 +78,7 @@ def occupancy_forecast_backtest(t: Tables, cancelled: DataFrame, first: dt.date,
     guess to beat.
     """
     start, end = _month_add(first, -12 - horizons), _month_add(first, months)
-    stays = t.check_info.where(F.col("check_out_fact").isNotNull()).join(
-        t.reservations.select("reservation_id", "hotel_id"), "reservation_id").select(
-        "hotel_id", F.to_date("check_in_fact").alias("a"), F.to_date("check_out_fact").alias("b"))
-    sold = _nights_by_month(stays, "a", "b", start, end).withColumnRenamed("nights", "sold")
+    sold = _nights_sold(t, start, end)
     plans = all_bookings(t.reservations, cancelled).where(
         (F.col("check_out_plan") > F.lit(start)) & (F.col("check_in_plan") < F.lit(end)))
 

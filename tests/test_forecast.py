@@ -7,41 +7,63 @@ from pyspark.sql import functions as F
 from tables import make_tables
 
 from innkeep.operators import forecast
-from innkeep.sources.tables import load_tables
+from innkeep.sources.schema import SCHEMAS
+from innkeep.sources.tables import load_tables, read_table
 
 AS_OF = dt.datetime(2026, 1, 31, 12, 0)
 
 
 def test_pickup_forecast(spark):
-    d = dt.date
+    d, at = dt.date, dt.datetime
     t = make_tables(
         spark,
         hotels=[(1, "North", None, None, None, 3, 10, None), (2, "South", None, None, None, 3, 10, None)],
         reservations=[
             # On the books for February 2026: 3 nights, plus 2 nights of a stay crossing into March.
-            (1, 1, 1, 1, d(2026, 2, 10), d(2026, 2, 13), dt.datetime(2026, 1, 5)),
-            (2, 1, 1, 1, d(2026, 2, 27), d(2026, 3, 3), dt.datetime(2026, 1, 20)),
-            # Entered after the as-of time: not on the books yet.
-            (3, 1, 1, 1, d(2026, 2, 20), d(2026, 2, 22), dt.datetime(2026, 2, 1)),
-            # A year earlier: 4 nights in February 2025 known by 31 Jan 2025, and one later booking.
-            (4, 1, 1, 1, d(2025, 2, 1), d(2025, 2, 5), dt.datetime(2025, 1, 2)),
-            (5, 1, 1, 1, d(2025, 2, 10), d(2025, 2, 16), dt.datetime(2025, 2, 3)),
+            (1, 1, 1, 1, d(2026, 2, 10), d(2026, 2, 13), at(2026, 1, 5)),
+            (2, 1, 1, 1, d(2026, 2, 27), d(2026, 3, 3), at(2026, 1, 20)),
+            # Entered after the as-of time, or at an unknown one: not on the books.
+            (3, 1, 1, 1, d(2026, 2, 20), d(2026, 2, 22), at(2026, 2, 1)),
+            (4, 1, 1, 1, d(2026, 2, 20), d(2026, 2, 22), None),
+            # August 2025: 4 nights known by 31 July, 20 more by 31 August (too late to be on the books for it).
+            (5, 1, 1, 1, d(2025, 8, 1), d(2025, 8, 5), at(2025, 7, 2)),
+            (6, 1, 2, 1, d(2025, 8, 5), d(2025, 8, 25), at(2025, 8, 3)),
         ],
         check_info=[
-            (1, 4, dt.datetime(2025, 2, 1, 14), dt.datetime(2025, 2, 5, 12)),
-            (2, 5, dt.datetime(2025, 2, 10, 14), dt.datetime(2025, 2, 16, 12)),
+            (1, 5, at(2025, 8, 1, 14), at(2025, 8, 5, 12)),
+            (2, 6, at(2025, 8, 5, 14), at(2025, 8, 25, 12)),
         ],
     )
-    rows = {(r.hotel_id, r.month): r for r in forecast.occupancy_forecast(t, AS_OF, horizon_months=2).collect()}
+    cancelled = spark.createDataFrame([
+        (7, 1, 3, 1, d(2026, 2, 1), d(2026, 2, 8), at(2026, 1, 2), at(2026, 1, 30), None, None),  # gone by now
+        (8, 1, 3, 1, d(2025, 8, 1), d(2025, 8, 13), at(2025, 7, 2), at(2025, 8, 1), None, None),  # gone in the end
+    ], SCHEMAS["cancelled_reservations"])
+    rows = {(r.hotel_id, r.month): r for r in forecast.occupancy_forecast(t, cancelled, AS_OF, horizon_months=2).collect()}
     assert set(rows) == {(h, m) for h in (1, 2) for m in (d(2026, 2, 1), d(2026, 3, 1))}
-    feb = rows[(1, d(2026, 2, 1))]
-    assert (feb.on_books_nights, feb.last_year_nights, feb.last_year_on_books) == (5, 10, 4)
-    assert feb.forecast_nights == 5 + (10 - 4)
-    mar = rows[(1, d(2026, 3, 1))]
-    assert (mar.on_books_nights, mar.forecast_nights) == (2, 2)
+    feb, mar = rows[(1, d(2026, 2, 1))], rows[(1, d(2026, 3, 1))]
+    # One month ahead 4 + 12 nights were booked for August and 24 sold; two months ahead none were booked.
+    assert (feb.on_books_nights, feb.forecast_nights) == (5, 5 + round((24 - 16) / 12))
+    assert (mar.on_books_nights, mar.forecast_nights) == (2, 2 + 24 // 12)
     assert rows[(2, d(2026, 2, 1))].forecast_nights == 0
 
 
+def test_forecasts_beat_last_years_nights(spark, data_dir):
+    """Twelve months, each forecast one to three months ahead from what was known then."""
+    folder = os.path.join(data_dir, "sf0.1")
+    t, cancelled = load_tables(spark, folder), read_table(spark, folder, "cancelled_reservations")
+    tested = forecast.occupancy_forecast_backtest(t, cancelled, dt.date(2025, 1, 1)).cache()
+    errors = tested.groupBy("horizon").agg(
+        F.sum(F.abs("error")).alias("forecast"), F.sum(F.abs(F.col("last_year_nights") - F.col("nights_sold"))).alias("last_year"))
+    assert all(r.forecast < r.last_year for r in errors.collect())
+    # The forecast made at the start of July is the tested one.
+    made = forecast.occupancy_forecast(t, cancelled, dt.datetime(2025, 7, 1), horizon_months=2)
+    horizon = F.month("month") - 6
+    pairs = made.withColumn("horizon", horizon).join(tested, ["hotel_id", "month", "horizon"]).select(
+        made.forecast_nights, tested.forecast_nights.alias("tested")).collect()
+    assert len(pairs) == 2 * t.hotels.count()
+    assert all(abs(r.forecast_nights - max(r.tested, 0)) <= 0.5 for r in pairs)
+
+
 def test_no_show_model_is_calibrated_on_held_out_months(spark, data_dir):
     """Trained on earlier arrivals, scored on later ones: the scores match the held-out
     no-show rate and lose no more than the base-rate guess in log loss."""
