@@ -132,11 +132,25 @@ FROM f LEFT JOIN sold l ON l.hotel_id = f.hotel_id AND l.month = f.month - INTER
 """
 
 
+def _history(bookings: DataFrame, key: str) -> DataFrame:
+    """``(key, seen, n, missed)``: due bookings and no-shows of ``key`` in the months before ``seen``.
+
+    Counted per month first, so the running sums of a busy key are as long as the calendar.
+    """
+    due = bookings.where("due").select(
+        key, F.trunc("check_in_plan", "month").alias("seen"), F.lit(1).alias("n"), F.col("label").alias("missed"))
+    asked = bookings.select(key, "seen", F.lit(0).alias("n"), F.lit(0.0).alias("missed"))
+    months = due.union(asked).groupBy(key, "seen").agg(F.sum("n").alias("n"), F.sum("missed").alias("missed"))
+    before = Window.partitionBy(key).orderBy("seen").rowsBetween(Window.unboundedPreceding, -1)
+    return months.select(key, "seen", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("n", "missed")])
+
+
 def no_show_features(t: Tables, as_of) -> DataFrame:
     """Per booking: label (for bookings already due), split and numeric features.
 
-    Guest history uses the guest's other past bookings only (leave-one-out),
-    so a training row never sees its own outcome.
+    The histories of guest and hotel end before the month in which the booking
+    was made (the month of planned arrival if that is unknown), so no feature
+    knows more than the desk did then.
     """
     as_of = as_datetime(as_of)
     today = F.lit(as_of.date())
@@ -144,34 +158,25 @@ def no_show_features(t: Tables, as_of) -> DataFrame:
         .withColumn("_showed", F.lit(1))
     b = t.reservations.join(showed, "reservation_id", "left").withColumn(
         "due", F.col("check_in_plan") < today
-    ).withColumn("label", F.when(F.col("due"), F.when(F.col("_showed").isNull(), 1.0).otherwise(0.0)))
-    guest_hist = b.where("due").groupBy("guest_id").agg(
-        F.count(F.lit(1)).alias("g_n"), F.sum("label").alias("g_ns")
-    )
-    hotel_hist = b.where("due").groupBy("hotel_id").agg(
-        F.count(F.lit(1)).alias("h_n"), F.sum("label").alias("h_ns")
-    )
-    known_guests = t.guests.select("guest_id").distinct().withColumn("_known", F.lit(1.0))
-    x = b.join(guest_hist, "guest_id", "left").join(hotel_hist, "hotel_id", "left").join(known_guests, "guest_id", "left")
-    own = F.when(F.col("due"), 1).otherwise(0)
-    own_label = F.coalesce(F.col("label"), F.lit(0.0))
-    g_other = F.coalesce(F.col("g_n"), F.lit(0)) - own
-    g_ns_other = F.coalesce(F.col("g_ns"), F.lit(0.0)) - own_label
-    h_other = F.coalesce(F.col("h_n"), F.lit(0)) - own
-    h_ns_other = F.coalesce(F.col("h_ns"), F.lit(0.0)) - own_label
-    prior = 0.06
+    ).withColumn("label", F.when(F.col("due"), F.when(F.col("_showed").isNull(), 1.0).otherwise(0.0))).withColumn(
+        "seen", F.trunc(F.least(F.to_date("reservation_date"), F.col("check_in_plan")), "month"))
+    guests = _history(b, "guest_id").join(
+        t.guests.select("guest_id", F.lit(1.0).alias("known_guest")).distinct(), "guest_id", "left"
+    ).select("guest_id", "seen", F.col("n").alias("g_n"), F.col("missed").alias("g_missed"), "known_guest")
+    hotels = _history(b, "hotel_id").select("hotel_id", "seen", F.col("n").alias("h_n"), F.col("missed").alias("h_missed"))
+    usual = F.lit(b.where("due").agg(F.avg("label")).first()[0] or 0.0)
     lead = F.datediff("check_in_plan", F.to_date("reservation_date"))
-    return x.select(
+    return b.join(guests, ["guest_id", "seen"]).join(hotels, ["hotel_id", "seen"]).select(
         "reservation_id", "hotel_id", "guest_id", "check_in_plan", "due", "label",
         F.coalesce(lead, F.lit(0)).cast("double").alias("lead_days"),
         F.col("reservation_date").isNull().cast("double").alias("no_entry_date"),
         F.datediff("check_out_plan", "check_in_plan").cast("double").alias("nights"),
         F.dayofweek("check_in_plan").isin(1, 7).cast("double").alias("weekend_arrival"),
         F.month("check_in_plan").cast("double").alias("arrival_month"),
-        F.log1p(g_other.cast("double")).alias("guest_history"),
-        ((g_ns_other + 2 * prior) / (g_other + 2)).alias("guest_no_show_rate"),
-        ((h_ns_other + 20 * prior) / (h_other + 20)).alias("hotel_no_show_rate"),
-        F.coalesce(F.col("_known"), F.lit(0.0)).alias("known_guest"),
+        F.log1p(F.col("g_n").cast("double")).alias("guest_history"),
+        ((F.col("g_missed") + 2 * usual) / (F.col("g_n") + 2)).alias("guest_no_show_rate"),
+        ((F.col("h_missed") + 20 * usual) / (F.col("h_n") + 20)).alias("hotel_no_show_rate"),
+        F.coalesce(F.col("known_guest"), F.lit(0.0)).alias("known_guest"),
     )
 
 

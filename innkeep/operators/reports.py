@@ -262,6 +262,9 @@ def arrivals(t: Tables, target_date, hotel_ids: str | Sequence[int] | None = Non
     rooms = t.rooms.select("room_id", "hotel_id", "room_type_id", "room_number")
     if types is not None:
         rooms = rooms.where(F.col("room_type_id").isin(types))
+    # Only one day's bookings are left here, which Spark can broadcast to the stays; these never need a shuffle as a whole.
+    stays = t.check_info.select("check_in_id", "reservation_id", "check_in_fact", "check_out_fact").join(
+        bookings.select("reservation_id"), "reservation_id", "left_semi")
     rows = (
         bookings.select("reservation_id", "hotel_id", "room_id", "guest_id", "check_in_plan", "check_out_plan")
         .join(rooms, ["room_id", "hotel_id"])
@@ -270,8 +273,7 @@ def arrivals(t: Tables, target_date, hotel_ids: str | Sequence[int] | None = Non
         .join(t.guests.select("guest_id", "first_name", "last_name", F.col("phone").alias("guest_phone")), "guest_id")
         .join(t.hotel_room_prices.select("hotel_id", "room_type_id", F.col("price").alias("daily_price")),
               ["hotel_id", "room_type_id"])
-        .join(t.check_info.select("check_in_id", "reservation_id", "check_in_fact", "check_out_fact"),
-              "reservation_id", "left")
+        .join(stays, "reservation_id", "left")
     )
     nights = F.datediff("check_out_plan", "check_in_plan")
     status = (

@@ -175,9 +175,11 @@ def hotel_geo_kpis(t: Tables, as_of: dt.datetime) -> DataFrame:
     """
     since = recent_booking_start(as_of)
     bookings = t.reservations.where(F.col("check_in_plan") >= F.lit(since)).select("reservation_id", "hotel_id")
+    # Stays and payments of other bookings leave before they are summed.
+    recent = t.replace(**{name: getattr(t, name).join(bookings, "reservation_id", "left_semi") for name in ("check_info", "payments")})
     per_booking = (
-        bookings.join(stay_totals(t), "reservation_id", "left")
-        .join(payment_totals(t), "reservation_id", "left")
+        bookings.join(stay_totals(recent), "reservation_id", "left")
+        .join(payment_totals(recent), "reservation_id", "left")
         .select(
             "hotel_id",
             F.coalesce("stay_rows", F.lit(0)).alias("stays"),

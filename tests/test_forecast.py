@@ -1,6 +1,7 @@
 """Pickup forecast on hand-built bookings, and the no-show model on held-out history."""
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -64,6 +65,27 @@ def test_forecasts_beat_last_years_nights(spark, data_dir):
     assert all(abs(r.forecast_nights - max(r.tested, 0)) <= 0.5 for r in pairs)
 
 
+def test_no_show_history_ends_when_the_booking_was_made(spark):
+    d, at = dt.date, dt.datetime
+    t = make_tables(
+        spark,
+        guests=[(1, "A", "B", None, None, None)],
+        reservations=[
+            (1, 1, 1, 1, d(2025, 1, 10), d(2025, 1, 12), at(2024, 12, 1)),  # missed
+            (2, 1, 1, 1, d(2025, 2, 10), d(2025, 2, 12), at(2025, 1, 20)),  # made before January had ended; came
+            (3, 1, 1, 1, d(2025, 6, 10), d(2025, 6, 12), at(2025, 3, 1)),  # made after both
+            (4, 2, 1, 9, d(2026, 3, 1), d(2026, 3, 2), None),  # unknown guest, no entry date, not due
+        ],
+        check_info=[(1, 2, at(2025, 2, 10, 14), None)],
+    )
+    rows = {r.reservation_id: r for r in forecast.no_show_features(t, AS_OF).collect()}
+    usual = 2 / 3
+    history = {k: (round(math.expm1(r.guest_history)), round(r.guest_no_show_rate, 6)) for k, r in rows.items()}
+    assert history == {1: (0, round(usual, 6)), 2: (0, round(usual, 6)), 3: (2, round((1 + 2 * usual) / 4, 6)), 4: (0, round(usual, 6))}
+    assert [rows[k].label for k in (1, 2, 3, 4)] == [1.0, 0.0, 1.0, None]
+    assert [rows[k].known_guest for k in (1, 4)] == [1.0, 0.0]
+
+
 def test_no_show_model_is_calibrated_on_held_out_months(spark, data_dir):
     """Trained on earlier arrivals, scored on later ones: the scores match the held-out
     no-show rate and lose no more than the base-rate guess in log loss."""
