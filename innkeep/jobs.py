@@ -28,7 +28,9 @@ from innkeep.operators import (
     ledger,
     occupancy,
     quality,
+    rebooking,
     reports,
+    risk,
     segments,
     views,
 )
@@ -47,6 +49,8 @@ PERIOD_END = dt.date(2025, 12, 31)
 BATCH_SINCE = dt.date(2026, 1, 1)
 # The day the arrival report is run for.
 ARRIVAL_DATE = dt.date(2026, 1, 20)
+# Cancellation risk is scored as of this time; what became of the bookings is known since.
+RISK_CUTOFF = dt.datetime(2025, 7, 1)
 
 
 def _cancelled(spark: SparkSession, path: str) -> DataFrame:
@@ -436,3 +440,14 @@ def service_affinity(spark: SparkSession, path: str) -> DataFrame:
 
 def earned_revenue_ledger(spark: SparkSession, path: str) -> DataFrame:
     return ledger.earned_revenue_ledger(load_tables(spark, path), EXPORT_AS_OF)
+
+
+def rebook_double_bookings(spark: SparkSession, path: str) -> DataFrame:
+    """Moves double bookings that arrive in the reporting period or later."""
+    t = load_tables(spark, path)
+    return rebooking.rebook_double_bookings(t.reservations, t.rooms, PERIOD_START, new_output_dir(spark, "rebooked"))
+
+
+def cancellation_risk(spark: SparkSession, path: str) -> DataFrame:
+    """Scores the bookings on the books half way through the reporting period."""
+    return risk.cancellation_risk(load_tables(spark, path).reservations, _cancelled(spark, path), RISK_CUTOFF)
