@@ -148,54 +148,44 @@ def all_violations(t: Tables) -> DataFrame:
     return _union(parts, _COLUMNS).distinct()
 
 
-def clean_table(t: Tables, table: str) -> DataFrame:
-    """Rows of ``table`` that no check flags.
+def clean_table(t: Tables, table: str, violations: DataFrame) -> DataFrame:
+    """Rows of ``table`` that are not flagged in ``violations``, the result of :func:`all_violations`.
 
-    Row-level rules (NULLs, values, widths) are filters; references are
-    semi-joins to the parent keys; a repeated key value flags every row
-    that carries it, so those rows are removed with an anti-join.
+    A repeated key value flags every row that carries it.
     """
     df = getattr(t, table)
-    cols = list(dict.fromkeys(PRIMARY_KEYS[table] + NOT_NULL[table]))
-    keep = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    for tb, _, column, holds in CHECK_RULES:
-        if tb == table:
-            keep = keep & (F.col(column).isNull() | F.coalesce(holds(F.col(column)), F.lit(True)))
-    for tb, column, width in TEXT_WIDTHS:
-        if tb == table:
-            keep = keep & (F.col(column).isNull() | (F.length(column) <= width))
-    out = df.where(keep)
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        if child != table:
-            continue
-        p = getattr(t, parent).select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        known = out.join(p, out[column] == p["_pk"], "left")
-        out = known.where(F.col(column).isNull() | F.col("_pk").isNotNull()).drop("_pk")
-    keys = [PRIMARY_KEYS[table]] + [cols_ for tb, cols_ in UNIQUE_KEYS if tb == table]
-    for key in keys:
-        dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-        renamed = dup.select(*[F.col(k).alias(f"_d_{k}") for k in key])
-        cond = reduce(lambda a, b: a & b, [out[k].eqNullSafe(renamed[f"_d_{k}"]) for k in key])
-        out = out.join(renamed, cond, "left_anti")
-    return out
+    own = violations.where(F.col("table_name") == table)
+    flagged = own.where(~F.col("rule").startswith("unique:") & F.col("row_key").isNotNull())
+    out = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in PRIMARY_KEYS[table]]))
+    out = out.withColumn("_key", row_key(table)).join(flagged.select(F.col("row_key").alias("_key")), "_key", "left_anti")
+    for key in [PRIMARY_KEYS[table]] + [cols for name, cols in UNIQUE_KEYS if name == table]:
+        if len(key) == 1:
+            repeated = own.where(F.col("rule") == f"unique:{key[0]}").select(F.col("row_key").alias("_value0"))
+        else:  # The text of a longer key does not tell a NULL part from an empty one.
+            repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(
+                *[F.col(k).cast("string").alias(f"_value{i}") for i, k in enumerate(key)])
+        same = [F.col(k).cast("string").eqNullSafe(F.col(f"_value{i}")) for i, k in enumerate(key)]
+        out = out.join(repeated, reduce(lambda a, b: a & b, same), "left_anti")
+    return out.select(df.columns)
 
 
 def data_quality_audit(t: Tables, path: str) -> DataFrame:
     """Run all checks, write the violations table and a clean copy of each table under ``path``.
 
+    The checks run once; the clean copies leave out what the written table flags.
     Returns the violations table read back.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    spark = t.hotels.sparkSession
     violations_path = os.path.join(path, "violations")
-    writes = [lambda: all_violations(t).write.parquet(violations_path)]
-    writes += [lambda n=table: clean_table(t, n).write.parquet(os.path.join(path, "clean", n)) for table in TABLE_NAMES]
-    # The thirteen writes are independent; a few threads let their jobs run side by side.
+    all_violations(t).write.parquet(violations_path)
+    violations = t.hotels.sparkSession.read.parquet(violations_path)
+    # The twelve copies are independent; a few threads let their jobs run side by side.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        for f in [pool.submit(w) for w in writes]:
+        for f in [pool.submit(clean_table(t, name, violations).write.parquet, os.path.join(path, "clean", name))
+                  for name in TABLE_NAMES]:
             f.result()
-    return spark.read.parquet(violations_path)
+    return violations
 
 
 def payment_replays(payments: DataFrame) -> DataFrame:
