@@ -22,7 +22,8 @@ BLANKS = r"[\x20\x09-\x0D]+"
 FEATURES = ("word_length", "symbols", "dup_lines", "repeats")
 #: A spread below this counts as this; so a statistic that is the same in nearly all texts tolerates small changes.
 LEAST_SPREAD = (0.08, 0.05, 0.12, 0.15)
-CORE_PART = 0.75
+#: Half of the documents: what fills less than half of a group cannot enter its own measure.
+CORE_PART = 0.5
 STEPS = 3
 #: Median of the chi-square distribution with as many degrees of freedom as features.
 CHI2_MEDIAN = 3.3567

@@ -124,6 +124,16 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert {r.doc_id for r in robust_rules.judge_quality(df).collect() if r.kept} == {i for i, _ in good}
 
 
+def test_copies_that_fill_a_third_of_a_group_do_not_hide_themselves(spark):
+    rng = random.Random(3)
+    good = [(i, " ".join(_words(rng, rng.randrange(60, 200)))) for i in range(400)]
+    for text, is_good in ((" | ".join(_words(rng, 120)), False), (good[0][1], True)):
+        df = spark.createDataFrame(good + [(1000 + i, text) for i in range(200)], "doc_id bigint, text string")
+        df = df.withColumns({"lang": F.lit("en"), "source": F.lit("s")})
+        kept = {r.doc_id for r in robust_rules.judge_quality(df).collect() if r.kept}
+        assert kept == {i for i, _ in good} | (set(range(1000, 1200)) if is_good else set())
+
+
 def test_moved_and_recased_sentences_are_found(spark):
     rng = random.Random(9)
     items = [(i, " ".join(_words(rng, 30, 10**6))) for i in range(5)] + [(7, "too short"), (8, None), (9, "")]
