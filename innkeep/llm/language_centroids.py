@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.samples import bounded_sample
+from innkeep.llm.samples import sample_with_all_groups
 from innkeep.llm.words import text_slices, token_bytes
 
 TABLE_BITS = 12
@@ -25,6 +25,8 @@ NGRAMS = (1, 2, 3)
 CENTROIDS = 4
 STEPS = 10
 SAMPLE_DOCS = 6000
+#: A language too rare to get this many texts of the sample gets them on top.
+LEAST_DOCS = 50
 #: Part of the sample that may lie further out than the accepted distance.
 OUTSIDE = 0.001
 
@@ -79,14 +81,15 @@ def identify_language(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
     """``(doc_id, lang_pred, score, rejected)`` per row of ``docs``.
 
     Centroids are fitted on about ``sample_docs`` rows of ``known``, a table like
-    ``docs`` whose language is not NULL. ``score`` is the cosine to the nearest
+    ``docs`` whose language is not NULL; each language has texts among them,
+    however rare it is. ``score`` is the cosine to the nearest
     centroid. A text that is NULL or has no letter is ``und`` with score 0, as
     is every text if nothing is known; ``rejected`` marks these, and texts that
     lie further out than nearly all of their language's sample.
     """
     known = known.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    sample = bounded_sample(known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")),
-                            "id", sample_docs)
+    known = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sample = sample_with_all_groups(known, "id", "lang", sample_docs, LEAST_DOCS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

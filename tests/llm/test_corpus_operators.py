@@ -251,6 +251,16 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_centroids.identify_language(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rng = random.Random(9)
+    parts = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["sch", "ung", "keit", "ver"], "cc": ["xo", "qui", "zu", "pla"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[l], k=3)) for _ in range(30)), l)
+            for i, l in enumerate(["aa", "bb"] * 600 + ["cc"] * 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language_centroids.identify_language(docs, docs, sample_docs=40).collect()}
+    assert got == {i: l for i, _, l in rows}
+
+
 def test_empty_tables_give_empty_results(spark, nothing, scratch):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     bench = spark.createDataFrame([(1, "a b c d e f g")], "item_id bigint, text string")
