@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.llm.samples import sample_with_all_groups
-from innkeep.llm.words import text_slices, token_bytes
+from innkeep.llm.words import text_slices, token_bytes, whole_ngrams
 
 TABLE_BITS = 12
 NGRAMS = (1, 2, 3)
@@ -34,14 +34,14 @@ OUTSIDE = 0.001
 def ngram_counts(texts: pa.Array) -> np.ndarray:
     """Texts by hashed n-grams of bytes, in lower case and without ASCII punctuation."""
     data, offsets = token_bytes(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets)) << TABLE_BITS
     counts = np.zeros(len(texts) << TABLE_BITS)
     value = np.zeros(len(data), np.uint32)
     for n in range(1, max(NGRAMS) + 1):
         value = value[: len(data) - n + 1] * np.uint32(257) + data[n - 1 :]
         if n in NGRAMS and len(value):
             place = (value * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS)
-            counts += np.bincount(text[: len(value)] + place, minlength=len(counts))
+            at, text = whole_ngrams(offsets, n)
+            counts += np.bincount((text << TABLE_BITS) + place[at], minlength=len(counts))
     return counts.reshape(len(texts), -1).astype(np.float32)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.llm.samples import labelled_texts
-from innkeep.llm.words import find_words, hash_words, text_bytes, text_slices
+from innkeep.llm.words import find_words, hash_words, text_bytes, text_slices, whole_ngrams
 
 TABLE_BITS = 17
 NGRAMS = (3, 4)
@@ -35,15 +35,15 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, offsets = text_bytes(texts)
     words = find_words(data, offsets)
     hashes = hash_words(data, words)
-    hashes[1:][hashes[1:] == hashes[:-1]] = _AGAIN
+    text = words.text_of_word()
+    hashes[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])] = _AGAIN
     yield (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int32), words.first
     value = data.astype(np.uint32)
     for n in range(2, max(NGRAMS) + 1):
         value = value[:-1] * np.uint32(0x01000193) + data[n - 1 :] if len(value) > 1 else value[:0]
         if n in NGRAMS:
-            # N-grams that reach into the next text count for the text that they start in.
             rows = ((value * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS)).astype(np.int32)
-            yield rows, np.minimum(offsets, len(rows))
+            yield rows[whole_ngrams(offsets, n)[0]], np.append(0, np.cumsum(np.maximum(np.diff(offsets) - n + 1, 0)))
 
 
 def _counted(sample: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,6 +252,17 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_centroids.identify_language(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["no", "no way", "way", "", "é", "a", "no", None, "abc abc", "abc", "xyz"]
+    counts = language_centroids.ngram_counts(pa.array(texts))
+    together = list(subword_quality.features(pa.array(texts)))
+    for i, text in enumerate(texts):
+        alone = pa.array([text], pa.string())
+        assert (counts[i] == language_centroids.ngram_counts(alone)[0]).all()
+        for (rows, first), (own, ends) in zip(together, subword_quality.features(alone), strict=True):
+            assert rows[first[i] : first[i + 1]].tolist() == own[ends[0] : ends[1]].tolist()
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     rng = random.Random(9)
     parts = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["sch", "ung", "keit", "ver"], "cc": ["xo", "qui", "zu", "pla"]}
