@@ -36,6 +36,8 @@ from innkeep.plans.storage import cut_lineage
 
 TILE_DOCS = 512
 SLAB_COLUMNS = 2048
+#: Ids from here on are made for rows that have none of their own.
+MADE_IDS = 1 << 62
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -233,10 +235,25 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                        percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are the smallest id of their group.
+    """One row of ``docs``, unchanged, of every group, and all rows without words.
 
-    Rows without words, and rows with a NULL id, stay. Rows that repeat an id stay or go together.
+    It is the row with the smallest id among those whose id no other row has. If
+    all ids of a group are NULL or repeated, it is any of its rows.
     """
-    groups = ngram_groups(docs, id_col, text_col, n, percent)
-    dropped = cut_lineage(groups.where("id != group").select(F.col("id").alias(id_col)).distinct())
-    return join_measured(docs, dropped, id_col, "left_anti")
+    repeated = cut_lineage(docs.groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id"))
+    # Rows without an id of their own get one from id and text, above all others; only exact replays still share it.
+    made = F.xxhash64(id_col, F.lit(0), text_col).bitwiseAND(F.lit(MADE_IDS - 1)).bitwiseOR(F.lit(MADE_IDS))
+    unclear = F.col(id_col).isNull() | F.col("_id").isNotNull()
+    rows = join_measured(docs, repeated, F.col(id_col) == F.col("_id"), "left").select(
+        *docs.columns, F.when(unclear, made).otherwise(F.col(id_col).cast("bigint")).alias("_row"))
+
+    groups = ngram_groups(rows, "_row", text_col, n, percent).where((F.col("id") != F.col("group")) | (
+        (F.col("id") >= MADE_IDS) & (F.col("n_grams") > 0)))
+    groups = cut_lineage(groups.groupBy(F.col("id").alias("_row")).agg(
+        F.first(F.col("id") == F.col("group")).alias("kept"), F.count(F.lit(1)).alias("n")).where("NOT kept OR n > 1"))
+    out = join_measured(rows, groups.select("_row"), "_row", "left_anti").select(docs.columns)
+    replays = groups.where("kept").select("_row")
+    if replays.isEmpty():
+        return out
+    replays = join_measured(rows, replays, "_row", "left_semi").groupBy("_row").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    return out.union(replays.select("row.*"))

@@ -78,6 +78,15 @@ def test_ngram_groups_equal_all_pairs(docs, rows, n, percent):
     assert kept == {i for i in sets if group[i] == i}
 
 
+def test_one_row_per_group_stays_when_ids_repeat_or_lack(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(_words(rng, 60)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, d), (None, e), (4, e), (5, ""), (5, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = Counter(map(tuple, ngram_join.keep_one_per_group(docs).collect()))
+    assert kept == Counter([(1, a), (2, b), (3, c), (None, d), (4, e), (5, ""), (5, ""), (None, None)])
+
+
 def test_tiles_of_a_large_block_find_the_same_groups(docs, monkeypatch):
     whole = sorted(map(tuple, ngram_join.ngram_groups(docs, n=3, percent=90).collect()))
     monkeypatch.setattr(ngram_join, "TILE_DOCS", 6)
