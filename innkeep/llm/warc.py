@@ -16,6 +16,7 @@ inflating.
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import struct
 import uuid
@@ -42,6 +43,8 @@ HEADERS = {
     "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest",
 }
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_bytes bigint, payload string"
+#: Length and digest of the payload as it is read, whatever the headers state; NULL for revisits. Only on request.
+FOUND = ("found_bytes", "found_digest")
 MANIFEST = "_archives.json"
 PARTITION_BYTES = 64 << 20
 READ_BYTES = 1 << 16
@@ -116,14 +119,17 @@ def read_archive(file: pa.NativeFile, columns: list[str], filters: list[Filter])
         start, length = len(head) + 4, int(fields.get("content-length", 0))
         if all(_passes(f, fields.get(HEADERS[f.attribute[0]])) for f in filters):
             row = {name: fields.get(header) for name, header in HEADERS.items()}
-            if "payload" in columns or "payload_bytes" in columns:
+            whole = not {"payload", *FOUND}.isdisjoint(columns)
+            if whole or "payload_bytes" in columns:
                 http = fields.get("content-type", "").startswith("application/http")
-                block = record.block(start, length if "payload" in columns else min(length, READ_BYTES // 4))
+                block = record.block(start, length if whole else min(length, READ_BYTES // 4))
                 http_head, _, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
                 stated = _fields(http_head).get("content-length")
                 row["payload_bytes"] = int(stated) if stated else length - (len(http_head) + 4 if http else 0)
                 if "payload" in columns and row["record_type"] != "revisit":
                     row["payload"] = payload.decode("utf-8", "replace")
+                if not set(FOUND).isdisjoint(columns) and row["record_type"] != "revisit":
+                    row |= zip(FOUND, (len(payload), _labelled(hashlib.sha1(payload).hexdigest())))
             yield tuple(row.get(c) for c in columns)
         at = record.end(start + length)
 
@@ -289,14 +295,17 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 
 
 def page_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of the archives that ``archive_pages`` wrote."""
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of the archives that ``archive_pages`` wrote.
+
+    Length and digest are those of the payload found in the archive; a revisit has none and gives what its headers state.
+    """
     register_warc(spark)
-    columns = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes bigint"
+    columns = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes bigint, found_bytes bigint, found_digest string"
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1)
     read = spark.read.format("warc").schema(columns).load(path)
     number = lambda c: F.when(page(c) != "", page(c)).cast("bigint")
-    return read.select(number("record_id").alias("page_id"), "payload_bytes",
-                       F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
+    return read.select(number("record_id").alias("page_id"), F.coalesce("found_bytes", "payload_bytes").alias("payload_bytes"),
+                       F.regexp_replace(F.coalesce("found_digest", "payload_digest"), "^sha1:", "").alias("payload_digest"), "record_type",
                        number("refers_to").alias("refers_to"))
 
 

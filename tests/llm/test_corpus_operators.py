@@ -228,6 +228,14 @@ def test_archives_of_other_writers_are_read(spark, scratch):
     assert out.where("record_type = 'response'").count() == 0
 
 
+def test_damaged_payloads_show_in_the_records(spark, scratch):
+    page = {"record_id": "<urn:page:1>", "record_type": "response", "target_uri": "u", "date": "d", "refers_to": None,
+            "payload_digest": hashlib.sha1(b"hello").hexdigest(), "payload_bytes": 5, "payload": "hello"}
+    with open(f"{scratch}/a.warc", "wb") as file:  # the damage is made up for the test
+        file.write(warc._record(page).replace(b"hello", b"jello"))
+    assert warc.page_records(spark, scratch).first().payload_digest == base64.b32encode(hashlib.sha1(b"jello").digest()).decode()
+
+
 def _labelled(spark, texts, name):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)] + [(-1, None), (-2, "")], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts) if i % 4] + [(None, 1), (0, None)], f"doc_id bigint, {name} int")
