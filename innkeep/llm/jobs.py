@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm import (
     language_centroids, ngram_join, robust_rules, shard_tree, source_mixing, string_tiling, substring_dedup,
-    subword_quality, warc, weak_toxicity,
+    subword_quality, token_alignment, token_transducer, warc, weak_toxicity,
 )
 
 SHARDS = 24
@@ -89,3 +91,18 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     return source_mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common their linked tokens are.
+
+    ``tokenizers`` is the folder of their files, by default the one that TOKENIZER_DIR names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and whether it passes a context of 4,096; ``tokenizers`` as for ``token_links``."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_transducer.count_tokens(_table(spark, folder, "documents"), f"{tokenizers}/piece_bpe_32k.model")
