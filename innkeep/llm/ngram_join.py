@@ -242,18 +242,19 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     repeated = cut_lineage(docs.groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id"))
     # Rows without an id of their own get one from id and text, above all others; only exact replays still share it.
-    made = F.xxhash64(id_col, F.lit(0), text_col).bitwiseAND(F.lit(MADE_IDS - 1)).bitwiseOR(F.lit(MADE_IDS))
-    unclear = F.col(id_col).isNull() | F.col("_id").isNotNull()
-    rows = join_measured(docs, repeated, F.col(id_col) == F.col("_id"), "left").select(
-        *docs.columns, F.when(unclear, made).otherwise(F.col(id_col).cast("bigint")).alias("_row"))
+    made = F.xxhash64("own_id", F.lit(0), "text").bitwiseAND(F.lit(MADE_IDS - 1)).bitwiseOR(F.lit(MADE_IDS))
+    unclear = F.col("own_id").isNull() | F.col("_id").isNotNull()
+    own = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
+    rows = join_measured(own, repeated, F.col("own_id") == F.col("_id"), "left").select(
+        "row", "text", F.when(unclear, made).otherwise(F.col("own_id").cast("bigint")).alias("_row"))
 
-    groups = ngram_groups(rows, "_row", text_col, n, percent).where((F.col("id") != F.col("group")) | (
+    groups = ngram_groups(rows, "_row", "text", n, percent).where((F.col("id") != F.col("group")) | (
         (F.col("id") >= MADE_IDS) & (F.col("n_grams") > 0)))
     groups = cut_lineage(groups.groupBy(F.col("id").alias("_row")).agg(
         F.first(F.col("id") == F.col("group")).alias("kept"), F.count(F.lit(1)).alias("n")).where("NOT kept OR n > 1"))
-    out = join_measured(rows, groups.select("_row"), "_row", "left_anti").select(docs.columns)
+    out = join_measured(rows, groups.select("_row"), "_row", "left_anti").select("row.*")
     replays = groups.where("kept").select("_row")
     if replays.isEmpty():
         return out
-    replays = join_measured(rows, replays, "_row", "left_semi").groupBy("_row").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    replays = join_measured(rows, replays, "_row", "left_semi").groupBy("_row").agg(F.first("row").alias("row"))
     return out.union(replays.select("row.*"))

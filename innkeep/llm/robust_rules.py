@@ -75,38 +75,40 @@ def _features() -> list[Column]:
     return [x.alias(name) for x, name in zip(vector, FEATURES)]
 
 
-def _groups(stats: DataFrame, least_rows: int) -> DataFrame:
-    """``(lang, source, group)``: small sources share a group per language, small languages one for all."""
-    sources = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    own = F.when(F.col("n") >= least_rows, F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}))
-    sources = sources.withColumn("own", own)
-    langs = sources.where("own IS NULL").groupBy("lang").agg(F.sum("n").alias("in_lang"))
-    shared = F.when(F.col("in_lang") >= least_rows, F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})).otherwise("all")
-    langs = langs.select(F.col("lang").alias("_lang"), shared.alias("shared"))
-    return sources.join(langs, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.coalesce("own", "shared").alias("group"))
-
-
-def _factor(core: DataFrame) -> DataFrame:
-    """Per group the mean and the Cholesky factor of the covariance of ``core``."""
+def _estimates(rows: DataFrame, values: dict[str, Column], prior_rows: int) -> DataFrame:
+    """``(lang, source, *values)``: aggregates of each source, drawn towards those of its language, and these towards those of all.
+
+    The pull weighs as much as ``prior_rows`` rows, so a source passes smoothly from its language's estimate to its own.
+    """
+    levels = cut_lineage(rows.rollup("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[v.alias(c) for c, v in values.items()]))
+    pulled = lambda own, other: {c: (F.col("n") * F.col(own + c) + prior_rows * F.col(other + c)) / (F.col("n") + prior_rows) for c in values}
+    whole = levels.where("lang IS NULL").select(*[F.col(c).alias("all_" + c) for c in values])
+    langs = levels.where("lang IS NOT NULL AND source IS NULL").join(F.broadcast(whole)).select(
+        "lang", *[v.alias("lang_" + c) for c, v in pulled("", "all_").items()])
+    return cut_lineage(join_measured(levels.where("source IS NOT NULL"), cut_lineage(langs), "lang").select(
+        "lang", "source", *[v.alias(c) for c, v in pulled("", "lang_").items()]))
+
+
+def _factor(core: DataFrame, prior_rows: int) -> DataFrame:
+    """Per source the mean and the Cholesky factor of the covariance of ``core``."""
     p = range(len(FEATURES))
-    means = [F.avg(FEATURES[i]).alias(f"m{i}") for i in p]
-    covs = [F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i in p for j in range(i + 1)]
-    out = core.groupBy("group").agg(*means, *covs)
+    moments = {f"m{i}": F.avg(FEATURES[i]) for i in p} | {
+        f"c{i}{j}": F.avg(F.col(FEATURES[i]) * F.col(FEATURES[j])) for i in p for j in range(i + 1)}
+    out = _estimates(core, moments, prior_rows)
     for i in p:
         for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
+            rest = F.col(f"c{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
             if i == j:
                 value = F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD[i] ** 2)
             else:
                 value = rest / F.col(f"l{j}{j}")
             out = out.withColumn(f"l{i}{j}", value)
-    return out.select("group", *[f"m{i}" for i in p], *[f"l{i}{j}" for i in p for j in range(i + 1)])
+    return out.select("lang", "source", *[f"m{i}" for i in p], *[f"l{i}{j}" for i in p for j in range(i + 1)])
 
 
 def _distances(rows: DataFrame, factor: DataFrame) -> DataFrame:
     """``rows`` with their squared Mahalanobis distance ``d2``."""
-    out = join_measured(rows, factor, "group")
+    out = join_measured(rows, factor, ["lang", "source"])
     for i, name in enumerate(FEATURES):
         known = sum((F.col(f"l{i}{k}") * F.col(f"z{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"z{i}", (F.col(name) - F.col(f"m{i}") - known) / F.col(f"l{i}{i}"))
@@ -114,41 +116,41 @@ def _distances(rows: DataFrame, factor: DataFrame) -> DataFrame:
 
 
 def _nearest(measured: DataFrame) -> DataFrame:
-    edge = measured.groupBy("group").agg(F.percentile_approx("d2", CORE_PART, 1000).alias("edge"))
-    return join_measured(measured, cut_lineage(edge), "group").where("d2 <= edge").drop("edge", "d2")
+    edge = measured.groupBy("lang", "source").agg(F.percentile_approx("d2", CORE_PART, 1000).alias("edge"))
+    return join_measured(measured, cut_lineage(edge), ["lang", "source"]).where("d2 <= edge").drop("edge", "d2")
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  source_col: str = "source", least_rows: int = 200, limit: float = 30.0) -> DataFrame:
+                  source_col: str = "source", prior_rows: int = 200, limit: float = 30.0) -> DataFrame:
     """``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, d2, kept)`` per row.
 
     Documents that fail the base rules, NULL and empty texts among them, take no
     part in the estimates and are not kept. The others are kept unless their
     squared distance ``d2``, scaled so that a group's median is that of a normal
     distribution where it lies above it, passes ``limit``. A NULL language or
-    source is a group of its own.
+    source is a group of its own. The estimate of a source of ``prior_rows`` rows
+    comes half from its own rows and half from its language.
     """
     stats = text_statistics(docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         F.col(source_col).alias("source")), "text").drop("text")
     stats = cut_lineage(stats.withColumn("base_failed", base_failed()))
     judged = stats.where("NOT base_failed")
-    groups = cut_lineage(_groups(judged, least_rows))
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    rows = cut_lineage(join_measured(judged, groups, same).select(*judged.columns, "group", *_features()))
-
-    middle = rows.groupBy("group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(FEATURES)])
-    spread = [F.percentile_approx(F.abs(F.col(x) - F.col(f"m{i}")), 0.5, 1000) for i, x in enumerate(FEATURES)]
-    scaled = join_measured(rows, cut_lineage(middle), "group").groupBy("group").agg(
-        *[F.first(f"m{i}").alias(f"m{i}") for i in range(len(FEATURES))],
-        *[F.greatest(1.4826 * s, F.lit(low)).alias(f"l{i}{i}") for i, (s, low) in enumerate(zip(spread, LEAST_SPREAD))])
-    factor = scaled.withColumns({f"l{i}{j}": F.lit(0.0) for i in range(len(FEATURES)) for j in range(i)})
+    named = [F.to_json(F.struct(c), {"ignoreNullFields": "false"}).alias(c) for c in ("lang", "source")]
+    rows = cut_lineage(judged.select(*[c for c in judged.columns if c not in ("lang", "source")], *named, *_features()))
+
+    p = range(len(FEATURES))
+    middle = _estimates(rows, {f"m{i}": F.percentile_approx(x, 0.5, 1000) for i, x in enumerate(FEATURES)}, prior_rows)
+    spread = _estimates(join_measured(rows, middle, ["lang", "source"]), {
+        f"s{i}": F.percentile_approx(F.abs(F.col(x) - F.col(f"m{i}")), 0.5, 1000) for i, x in enumerate(FEATURES)}, prior_rows)
+    factor = middle.join(spread, ["lang", "source"]).select(
+        "lang", "source", *[f"m{i}" for i in p], *[F.greatest(1.4826 * F.col(f"s{i}"), F.lit(LEAST_SPREAD[i])).alias(f"l{i}{i}") for i in p],
+        *[F.lit(0.0).alias(f"l{i}{j}") for i in p for j in range(i)])
     for _ in range(STEPS):
-        factor = cut_lineage(_factor(_nearest(_distances(rows, cut_lineage(factor)))))
+        factor = cut_lineage(_factor(_nearest(_distances(rows, cut_lineage(factor))), prior_rows))
     measured = _distances(rows, factor)
-    scale = measured.groupBy("group").agg(
-        F.greatest(F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-    measured = join_measured(measured, cut_lineage(scale), "group").withColumn("d2", F.col("d2") / F.col("scale"))
+    scale = _estimates(measured, {"scale": F.greatest(F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0))}, prior_rows)
+    measured = join_measured(measured, scale, ["lang", "source"]).withColumn("d2", F.col("d2") / F.col("scale"))
     failed = stats.where("base_failed").withColumn("d2", F.lit(None).cast("double"))
     return measured.select(*failed.columns).union(failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "d2",
@@ -161,4 +163,5 @@ def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     judged = judge_quality(docs.select(mark.alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                                        F.col(source_col).alias("source")), **rules)
     failed = cut_lineage(judged.where("NOT kept").select(F.col("doc_id").alias("_mark")).distinct())
-    return join_measured(docs.withColumn("_mark", mark), failed, "_mark", "left_anti").select(docs.columns)
+    marked = docs.select(F.struct("*").alias("row"), mark.alias("_mark"))
+    return join_measured(marked, failed, "_mark", "left_anti").select("row.*")

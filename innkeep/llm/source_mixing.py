@@ -109,8 +109,6 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """The rows of the mix, with the columns of ``docs``: each left out, taken once, or repeated."""
     placed = _placed(docs, id_col, text_col, source_col)
     cuts = _thresholds(placed, source_targets(placed, weights, budget, max_repeats))
-    cuts = cuts.select(F.struct("name", "repeats", "below").alias("_cut"))
-    placed_docs = docs.withColumn("_place", _place(id_col, text_col))
-    taken = join_measured(placed_docs, cuts, F.col("_cut.name") == _name(source_col))
-    times = F.col("_cut.repeats") + F.when(F.col("_place") < F.col("_cut.below"), 1).otherwise(0)
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), _name(source_col).alias("name"), _place(id_col, text_col).alias("place"))
+    taken = join_measured(rows, cuts.select("name", "repeats", "below"), "name")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), _times().cast("int")))).select("row.*")

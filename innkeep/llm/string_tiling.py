@@ -160,4 +160,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     texts = docs.select(mark.alias("_text"), F.col(text_col).alias("text"))
     found = find_benchmark_items(texts, benchmark, "_text", "text", **search)
     found = cut_lineage(found.select(F.col("doc_id").alias("_text")).distinct())
-    return join_measured(docs.withColumn("_text", mark), found, "_text", "left_anti").select(docs.columns)
+    marked = docs.select(F.struct("*").alias("row"), mark.alias("_text"))
+    return join_measured(marked, found, "_text", "left_anti").select("row.*")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -45,7 +46,10 @@ HEADERS = {
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_bytes bigint, payload string"
 #: Length and digest of the payload as it is read, whatever the headers state; NULL for revisits. Only on request.
 FOUND = ("found_bytes", "found_digest")
-MANIFEST = "_archives.json"
+#: Each commit adds a list of all archives that count from then on; the one with the highest number holds.
+LIST = re.compile(r"_archives-(\d+)\.json")
+#: Names of the archives written here; outside a list they belong to a write that failed.
+OWN = re.compile(r"part-[0-9a-f]{32}\.warc\.gz")
 PARTITION_BYTES = 64 << 20
 READ_BYTES = 1 << 16
 
@@ -55,6 +59,20 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
+def listed_archives(store: fs.FileSystem, folder: str) -> tuple[int, list[tuple[str, int]]]:
+    """The number of the latest list, and name and size of the archives in the folder.
+
+    Without a list, number 0, these are all archives that other programs put there.
+    """
+    found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+    latest = max(((int(m[1]), f.path) for f in found if (m := LIST.fullmatch(f.base_name))), default=None)
+    if latest:
+        with store.open_input_stream(latest[1]) as file:
+            return latest[0], [tuple(entry) for entry in json.loads(file.read())]
+    others = [f for f in found if f.path.endswith((".warc", ".warc.gz")) and not OWN.fullmatch(f.base_name)]
+    return 0, [(f.path[len(folder.rstrip("/")) + 1 :], f.size) for f in others]
+
+
 class _Member:
     """The bytes of the record at ``at``, inflated only as far as they are asked for."""
 
@@ -162,15 +180,8 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Archives]:
         store, folder = open_folder(self.path)
-        listed = f"{folder}/{MANIFEST}"
-        if store.get_file_info(listed).type == fs.FileType.File:
-            with store.open_input_stream(listed) as file:
-                files = [(f"{folder}/{name}", size) for name, size in json.loads(file.read())]
-        else:
-            found = store.get_file_info(fs.FileSelector(folder, recursive=True))
-            files = [(f.path, f.size) for f in found if f.path.endswith((".warc", ".warc.gz"))]
         groups, room = [], 0
-        for path, size in sorted(files):
+        for path, size in sorted((f"{folder}/{name}", size) for name, size in listed_archives(store, folder)[1]):
             if size > room or not groups:
                 groups.append(Archives([]))
                 room = PARTITION_BYTES
@@ -186,8 +197,8 @@ class WarcReader(DataSourceReader):
 
 
 def _labelled(sha1: str | None) -> str | None:
-    """A hexadecimal SHA-1 the way that archives state it, in base 32."""
-    return None if sha1 is None else "sha1:" + base64.b32encode(bytes.fromhex(sha1)).decode()
+    """A hexadecimal SHA-1 the way that archives state it, in base 32; a digest that came from an archive stays as it is."""
+    return sha1 if sha1 is None or ":" in sha1 else "sha1:" + base64.b32encode(bytes.fromhex(sha1)).decode()
 
 
 def _record(row: dict) -> bytes:
@@ -222,10 +233,13 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Each task writes one archive; only those of committed tasks enter the folder's list."""
+    """Each task writes one archive; only those of committed tasks enter the folder's list.
+
+    Appending keeps what the list holds already. Overwriting starts a new list; the archives of the old one stay on disk unread.
+    """
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, overwrite: bool):
+        self.path, self.overwrite = path, overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, folder = open_folder(self.path)
@@ -241,8 +255,10 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, folder = open_folder(self.path)
         store.create_dir(folder, recursive=True)
-        with store.open_output_stream(f"{folder}/{MANIFEST}") as file:
-            file.write(json.dumps([(m.name, m.size) for m in messages if m and m.size]).encode())
+        number, held = listed_archives(store, folder)
+        held = [] if self.overwrite else held
+        with store.open_output_stream(f"{folder}/_archives-{number + 1}.json") as file:
+            file.write(json.dumps(held + [(m.name, m.size) for m in messages if m and m.size]).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
         """Archives that never enter the list are never read."""
@@ -260,7 +276,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], schema.names)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 def register_warc(spark: SparkSession) -> None:
@@ -271,7 +287,7 @@ def register_warc(spark: SparkSession) -> None:
 
 def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                   least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a WARC record per page to the new folder ``path``.
+    """Write a WARC record per page to the folder ``path``, beside the archives that it holds already.
 
     Of pages whose payloads are equal and hold ``least_bytes`` or more, the one
     with the largest id is a response and the others revisit it. A NULL payload

@@ -115,7 +115,7 @@ def test_very_frequent_passages_are_cut_too(docs, monkeypatch):
 
 def test_text_statistics_equal_plain_counting(docs, rows):
     texts = {r[0]: r[1] or "" for r in rows}
-    for r in robust_rules.judge_quality(docs, least_rows=5).collect():
+    for r in robust_rules.judge_quality(docs, prior_rows=5).collect():
         text = texts[r.doc_id]
         words = WORD.findall(text)
         seen = Counter(zip(words, words[1:], words[2:]))
@@ -144,6 +144,19 @@ def test_copies_that_fill_a_third_of_a_group_do_not_hide_themselves(spark):
         assert kept == {i for i, _ in good} | (set(range(1000, 1200)) if is_good else set())
 
 
+def test_verdicts_do_not_jump_when_a_source_grows(spark):
+    rng = random.Random(7)
+    texts = [" ".join(_words(rng, rng.randrange(60, 200))) for _ in range(900)]
+    marked = [" | ".join(_words(rng, 60)) + " " + " ".join(_words(rng, 20 + 20 * i)) for i in range(12)]
+    distance = {}
+    for size in (199, 200):
+        rows = [(i, t, "small" if i < size else "large") for i, t in enumerate(texts)] + [(-1 - i, t, "small") for i, t in enumerate(marked)]
+        df = spark.createDataFrame(rows, "doc_id bigint, text string, source string").withColumn("lang", F.lit("en"))
+        distance[size] = {r.doc_id: r.d2 for r in robust_rules.judge_quality(df).collect() if r.doc_id < 0}
+    for doc, d2 in distance[199].items():
+        assert distance[200][doc] == pytest.approx(d2, rel=0.05)
+
+
 def test_moved_and_recased_sentences_are_found(spark):
     rng = random.Random(9)
     items = [(i, " ".join(_words(rng, 30, 10**6))) for i in range(5)] + [(7, "too short"), (8, None), (9, "")]
@@ -215,6 +228,36 @@ def test_archives_give_back_every_page(spark, scratch):
     assert read.where("target_uri LIKE 'http://a/%'").count() == 2
 
 
+def test_appending_keeps_earlier_archives_and_overwriting_hides_them(spark, scratch):
+    page = lambda i: spark.createDataFrame([(i, "u", f"page {i}")], "page_id bigint, url string, html string")
+    held = lambda: {r.page_id for r in warc.page_records(spark, scratch).collect()}
+    for i in (1, 2, 3):
+        warc.archive_pages(page(i), scratch)
+        assert held() == set(range(1, i + 1))
+    with open(f"{scratch}/part-{'0' * 32}.warc.gz", "wb") as file:  # left behind by a write that failed, made up for the test
+        file.write(b"half an archi")
+    assert held() == {1, 2, 3}
+    records = spark.read.format("warc").load(scratch).where("record_id = '<urn:page:2>'").cache()
+    assert records.count() == 1
+    records.write.format("warc").mode("overwrite").save(scratch)
+    assert held() == {2}
+
+
+def test_filters_return_columns_of_any_name(spark):
+    rng = random.Random(12)
+    names = ["_row", "_place", "_mark", "_text", "_id", "row", "name", "place", "own_id", "repeats", "below", "col"]
+    texts = [" ".join(_words(rng, 80)) for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", "s", *range(len(names))) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string, source string, " + ", ".join(f"`{n}` int" for n in names))
+    bench = spark.createDataFrame([(1, texts[0])], "item_id bigint, text string")
+    rows = {tuple(r) for r in docs.collect()}
+    for out, n in ((ngram_join.keep_one_per_group(docs), 30), (robust_rules.keep_good(docs), 30), (string_tiling.drop_contaminated(docs, bench), 29),
+                   (source_mixing.take_mix(docs, budget=1.0), None)):
+        assert out.columns == docs.columns
+        found = [tuple(r) for r in out.collect()]
+        assert set(found) <= rows and (n is None or len(found) == n)
+
+
 def test_archives_of_other_writers_are_read(spark, scratch):
     import gzip
 
