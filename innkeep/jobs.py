@@ -25,13 +25,16 @@ from innkeep.operators import (
     customers,
     forecast,
     identity,
+    inventory,
     ledger,
     occupancy,
+    overbooking,
     quality,
     rebooking,
     reports,
     risk,
     segments,
+    settlement,
     views,
 )
 from innkeep.plans import pipelines
@@ -51,6 +54,9 @@ BATCH_SINCE = dt.date(2026, 1, 1)
 ARRIVAL_DATE = dt.date(2026, 1, 20)
 # Cancellation risk is scored as of this time; what became of the bookings is known since.
 RISK_CUTOFF = dt.datetime(2025, 7, 1)
+# Rooms are offered for the two months after the export, and oversold for the month after the cutoff.
+SALE_START, SALE_END = dt.date(2026, 2, 1), dt.date(2026, 4, 1)
+OVERSELL_END = dt.date(2025, 8, 1)
 
 
 def _cancelled(spark: SparkSession, path: str) -> DataFrame:
@@ -451,3 +457,27 @@ def rebook_double_bookings(spark: SparkSession, path: str) -> DataFrame:
 def cancellation_risk(spark: SparkSession, path: str) -> DataFrame:
     """Scores the bookings on the books half way through the reporting period."""
     return risk.cancellation_risk(load_tables(spark, path).reservations, _cancelled(spark, path), RISK_CUTOFF)
+
+
+def payment_allocation(spark: SparkSession, path: str) -> DataFrame:
+    return settlement.payment_allocation(load_tables(spark, path))
+
+
+def peak_room_demand(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return inventory.peak_room_demand(t.reservations, t.rooms)
+
+
+def room_availability(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return inventory.room_availability(t.rooms, t.reservations, SALE_START, SALE_END)
+
+
+def cancellation_curve(spark: SparkSession, path: str) -> DataFrame:
+    return overbooking.cancellation_curve(load_tables(spark, path).reservations, _cancelled(spark, path), EXPORT_AS_OF)
+
+
+def overbooking_limit(spark: SparkSession, path: str) -> DataFrame:
+    """For the month after the cutoff, learned from all bookings due before it."""
+    t = load_tables(spark, path)
+    return overbooking.overbooking_limit(t.reservations, _cancelled(spark, path), t.check_info, RISK_CUTOFF, OVERSELL_END)

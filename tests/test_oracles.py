@@ -7,7 +7,8 @@ import pytest
 import oracle
 from innkeep import jobs
 from innkeep.operators import (
-    analyses, bookings, cancellations, customers, forecast, identity, ledger, occupancy, quality, reports, segments, views,
+    analyses, bookings, cancellations, customers, forecast, identity, inventory, ledger, occupancy, overbooking, quality,
+    reports, segments, settlement, views,
 )
 from innkeep.plans import pipelines
 from innkeep.streaming import jobs as streams
@@ -87,6 +88,10 @@ CASES = {
     "guest_merge_profile": customers.GUEST_MERGE_PROFILE_SQL,
     "service_affinity": customers.SERVICE_AFFINITY_SQL,
     "earned_revenue_ledger": ledger.EARNED_REVENUE_LEDGER_SQL,
+    "payment_allocation": settlement.PAYMENT_ALLOCATION_SQL,
+    "peak_room_demand": inventory.PEAK_ROOM_DEMAND_SQL,
+    "room_availability": inventory.ROOM_AVAILABILITY_SQL,
+    "cancellation_curve": overbooking.CANCELLATION_CURVE_SQL,
 }
 
 
