@@ -41,6 +41,7 @@ from innkeep.plans import pipelines
 from innkeep.plans.storage import new_output_dir
 from innkeep.sources.tables import conform, load_tables, read_table
 from innkeep.streaming import jobs as streams
+from innkeep.streaming import no_shows
 from innkeep.streaming.common import read_table_stream
 
 # The export's clock: no recorded time lies after it.
@@ -481,3 +482,8 @@ def overbooking_limit(spark: SparkSession, path: str) -> DataFrame:
     """For the month after the cutoff, learned from all bookings due before it."""
     t = load_tables(spark, path)
     return overbooking.overbooking_limit(t.reservations, _cancelled(spark, path), t.check_info, RISK_CUTOFF, OVERSELL_END)
+
+
+def no_show_timer_stream(spark: SparkSession, path: str) -> DataFrame:
+    bookings, check_ins = (read_table_stream(spark, path, table) for table in ("reservations", "check_info"))
+    return no_shows.no_show_timer_stream(bookings, check_ins, EXPORT_AS_OF, *_stream_dirs(spark, "no_shows"))

@@ -12,6 +12,7 @@ from innkeep.operators import (
 )
 from innkeep.plans import pipelines
 from innkeep.streaming import jobs as streams
+from innkeep.streaming import no_shows
 
 CASES = {
     "hotel_revenue": analyses.HOTEL_REVENUE_SQL,
@@ -89,6 +90,7 @@ CASES = {
     "service_affinity": customers.SERVICE_AFFINITY_SQL,
     "earned_revenue_ledger": ledger.EARNED_REVENUE_LEDGER_SQL,
     "payment_allocation": settlement.PAYMENT_ALLOCATION_SQL,
+    "no_show_timer_stream": no_shows.NO_SHOW_TIMER_SQL,
     "peak_room_demand": inventory.PEAK_ROOM_DEMAND_SQL,
     "room_availability": inventory.ROOM_AVAILABILITY_SQL,
     "cancellation_curve": overbooking.CANCELLATION_CURVE_SQL,

@@ -8,6 +8,7 @@ from innkeep.operators import bookings
 from innkeep.sources.schema import SCHEMAS
 from innkeep.sources.tables import load_tables
 from innkeep.streaming import jobs as streams
+from innkeep.streaming.no_shows import no_show_timer_stream
 
 
 def _t(spark, data_dir):
@@ -155,3 +156,24 @@ def test_missing_table_is_an_error(spark, scratch):
 
     with pytest.raises(AnalysisException):
         read_table_stream(spark, scratch, "payments")
+
+
+def test_no_shows_are_reported_once_and_taken_back_across_restarts(spark, data_dir, scratch):
+    t = _t(spark, data_dir)
+    as_of = "2026-01-31 12:00:00"
+    in_time = t.check_info.join(t.reservations, "reservation_id").where(F.col("check_in_fact") < F.date_add("check_in_plan", 1).cast("timestamp_ntz"))
+    due = t.reservations.where(F.date_add("check_in_plan", 1).cast("timestamp_ntz") <= F.lit(as_of).cast("timestamp_ntz"))
+    expected = _rows(due.join(in_time.select("reservation_id"), "reservation_id", "left_anti").select(
+        "reservation_id", "hotel_id", "room_id", F.date_add("check_in_plan", 1).cast("timestamp_ntz")))
+
+    sources = {"reservations": f"{scratch}/bookings", "check_info": f"{scratch}/check_ins"}
+    first, second = _chunks(t.reservations.cache(), "reservation_id", 2)
+    early, late = _chunks(t.check_info.cache(), "check_in_id", 2)
+    run = lambda: no_show_timer_stream(*[_stream(spark, f, table) for table, f in sources.items()], as_of, f"{scratch}/out", f"{scratch}/checkpoint")
+    _feed(first, sources["reservations"], [first])
+    _feed(early, sources["check_info"], [early])
+    assert run().count() > first.join(due, "reservation_id", "left_semi").join(in_time, "reservation_id", "left_anti").count()
+    _feed(second, sources["reservations"], [second])
+    _feed(late, sources["check_info"], [late])  # takes back what was reported before
+    assert _rows(run()) == expected
+    assert _rows(run()) == expected
