@@ -31,7 +31,10 @@ from innkeep.plans.storage import new_output_dir, write_and_read
 #: A single blank inside a line: neither tokenizer joins what stands on its two sides.
 _CUT = re.compile(r" (?<=[^ ] )(?=\S)")
 #: A worker forgets aligned words beyond this number and aligns them again when needed.
-MOST_WORDS = 500_000
+MOST_WORDS = 250_000
+WORDS_AT_ONCE = 10_000
+#: The aligned tokens of a text take many times its length, so fewer texts are held at once than elsewhere.
+SLICE_BYTES = 1 << 19
 #: Pairs worked out at once.
 BLOCK_PAIRS = 1 << 20
 _ID_BITS = 21
@@ -169,13 +172,12 @@ class TokenAligner:
                        np.searchsorted(text, np.arange(len(texts) + 1)))
 
     def _learn(self, words: list[str]) -> None:
-        new = self.align(words)
-        if not self.known:
-            self.words = new
-        else:
-            old = self.words
-            self.words = Aligned(np.concatenate([old.sizes, new.sizes]), np.append(old.written, new.written), np.append(old.pairs, new.pairs),
-                                 np.append(old.links, new.links), np.append(old.first, new.first[1:] + old.first[-1]))
+        parts = [self.words] if self.known else []
+        parts += [self.align(words[lo : lo + WORDS_AT_ONCE]) for lo in range(0, len(words), WORDS_AT_ONCE)]
+        sizes, written, pairs, links, first = zip(*parts)
+        begins = np.cumsum([0, *map(len, pairs)])
+        first = np.concatenate([[0], *(f[1:] + begin for f, begin in zip(first, begins))])
+        self.words = Aligned(*map(np.concatenate, (sizes, written, pairs, links)), first)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
 
     def align_by_word(self, texts: list[str]) -> Aligned:
@@ -218,7 +220,7 @@ _ALIGNED = "key binary, copies bigint, n_a bigint, n_b bigint, n_groups bigint,
 def align_distinct_texts(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
     """Tokens, groups and linked id pairs of every distinct text of ``docs`` that has any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=SLICE_BYTES):
             found = _aligner(byte_level_path, piece_path).align_by_word(part["text"].to_pylist())
             lists = [pa.ListArray.from_arrays(pa.array(found.first.astype(np.int32)), pa.array(values.astype(np.int32)))
                      for values in (found.pairs >> _ID_BITS, found.pairs & _ID, found.links)]

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 2048
 BLOCK_WORDS = 1 << 17
 
 _BLANK = np.zeros(256, bool)
@@ -38,16 +39,18 @@ _BYTE_VALUES[_BLANK] = 0
 _PLACES = mix(np.arange(1000, 1064)) | np.uint64(1)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of each slice hold about ``SLICE_BYTES``."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES,
+                rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each slice holds at most ``rows`` texts, of about ``size`` bytes together."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0)).astype(np.int64)
-        part = np.cumsum(size) // SLICE_BYTES
+        held = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0)).astype(np.int64)
+        part = np.cumsum(held) // size
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for lo, hi in zip(edges, edges[1:]):
-            yield batch.slice(lo, hi - lo)
+            for at in range(lo, hi, rows):
+                yield batch.slice(at, min(rows, hi - at))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
