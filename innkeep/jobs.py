@@ -23,10 +23,12 @@ from innkeep.operators import (
     bookings,
     cancellations,
     customers,
+    demand_shifts,
     forecast,
     identity,
     inventory,
     ledger,
+    lifetime,
     occupancy,
     overbooking,
     quality,
@@ -34,6 +36,7 @@ from innkeep.operators import (
     reports,
     risk,
     segments,
+    sequences,
     settlement,
     views,
 )
@@ -58,6 +61,10 @@ RISK_CUTOFF = dt.datetime(2025, 7, 1)
 # Rooms are offered for the two months after the export, and oversold for the month after the cutoff.
 SALE_START, SALE_END = dt.date(2026, 2, 1), dt.date(2026, 4, 1)
 OVERSELL_END = dt.date(2025, 8, 1)
+# Guests' coming stays are estimated for the year before the export, which shows what they were.
+VISITS_CUTOFF, VISITS_END = dt.datetime(2025, 1, 31), dt.datetime(2026, 1, 31)
+# Mondays of the first and last whole week that demand is compared over.
+FIRST_WEEK, LAST_WEEK = dt.date(2023, 1, 2), dt.date(2026, 1, 19)
 
 
 def _cancelled(spark: SparkSession, path: str) -> DataFrame:
@@ -487,3 +494,17 @@ def overbooking_limit(spark: SparkSession, path: str) -> DataFrame:
 def no_show_timer_stream(spark: SparkSession, path: str) -> DataFrame:
     bookings, check_ins = (read_table_stream(spark, path, table) for table in ("reservations", "check_info"))
     return no_shows.no_show_timer_stream(bookings, check_ins, EXPORT_AS_OF, *_stream_dirs(spark, "no_shows"))
+
+
+def service_sequences(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return sequences.service_sequences(t.guest_services, t.services)
+
+
+def guest_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return lifetime.guest_lifetime_value(t.reservations, t.check_info, VISITS_CUTOFF, VISITS_END)
+
+
+def occupancy_breaks(spark: SparkSession, path: str) -> DataFrame:
+    return demand_shifts.occupancy_breaks(load_tables(spark, path).reservations, FIRST_WEEK, LAST_WEEK)

@@ -8,7 +8,7 @@ import oracle
 from innkeep import jobs
 from innkeep.operators import (
     analyses, bookings, cancellations, customers, forecast, identity, inventory, ledger, occupancy, overbooking, quality,
-    reports, segments, settlement, views,
+    reports, segments, sequences, settlement, views,
 )
 from innkeep.plans import pipelines
 from innkeep.streaming import jobs as streams
@@ -94,6 +94,7 @@ CASES = {
     "peak_room_demand": inventory.PEAK_ROOM_DEMAND_SQL,
     "room_availability": inventory.ROOM_AVAILABILITY_SQL,
     "cancellation_curve": overbooking.CANCELLATION_CURVE_SQL,
+    "service_sequences": sequences.SERVICE_SEQUENCES_SQL,
 }
 
 
