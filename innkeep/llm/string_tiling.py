@@ -82,6 +82,30 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int) -> list[tupl
     return tiles
 
 
+def _short_items(item_tokens: np.ndarray, item_first: np.ndarray, shortest: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """``(length, sorted hashes, item of each)`` for every length under ``shortest`` that items have."""
+    sizes, found = np.diff(item_first), []
+    for n in range(1, shortest):
+        items = np.flatnonzero(sizes == n)
+        if len(items):
+            whole = hash_ngrams(item_tokens, n)[item_first[items]]
+            order = np.argsort(whole, kind="stable")
+            found.append((n, whole[order], items[order]))
+    return found
+
+
+def _whole_matches(hashes: np.ndarray, first: np.ndarray, short: list[tuple[int, np.ndarray, np.ndarray]]):
+    """``(text, item, length)`` of every short item that stands whole in a text."""
+    for n, whole, items in short:
+        at, text = whole_ngrams(first, n)
+        grams = hash_ngrams(hashes, n)[at]
+        lo = np.searchsorted(whole, grams)
+        hit = np.flatnonzero(whole[np.minimum(lo, len(whole) - 1)] == grams)
+        for row, place in np.unique(np.stack([text[hit], lo[hit]]), axis=1).T.tolist():
+            for item in items[place : np.searchsorted(whole, whole[place], "right")].tolist():
+                yield row, item, n
+
+
 def _search(docs: DataFrame, items: DataFrame, shortest: int, coverage: float) -> DataFrame:
     """Tile all documents with one part of the benchmark, which every task gets whole."""
     part = items.toArrow().combine_chunks()
@@ -91,10 +115,10 @@ def _search(docs: DataFrame, items: DataFrame, shortest: int, coverage: float) -
     seeds = hash_ngrams(item_tokens, shortest)[at]
     order = np.argsort(seeds, kind="stable")
     shared = docs.sparkSession.sparkContext.broadcast(
-        (ids, item_tokens, item_first, seeds[order], owner[order], (at - item_first[owner])[order]))
+        (ids, item_tokens, item_first, seeds[order], owner[order], (at - item_first[owner])[order], _short_items(item_tokens, item_first, shortest)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, item_tokens, item_first, seeds, owner, place = shared.value
+        ids, item_tokens, item_first, seeds, owner, place, short = shared.value
         for part in text_slices(batches):
             hashes, first = tokens(part["text"])
             at, text = whole_ngrams(first, shortest)
@@ -123,6 +147,9 @@ def _search(docs: DataFrame, items: DataFrame, shortest: int, coverage: float) -
                     if part_covered >= coverage:
                         for column, value in zip(out.values(), (row, ids[number], part_covered, len(tiles), tiles[0][2])):
                             column.append(value)
+            for row, number, size in _whole_matches(hashes, first, short):
+                for column, value in zip(out.values(), (row, ids[number], 1.0, 1, size)):
+                    column.append(value)
             rows = part["doc_id"].take(pa.array(out.pop("row"), pa.int64()))
             kinds = (pa.int64(), pa.float64(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([rows, *(pa.array(v, k) for v, k in zip(out.values(), kinds))], ["doc_id", *out])
@@ -136,9 +163,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """``(doc_id, item_id, coverage, tiles, longest)`` for every document and item it gives away.
 
     ``coverage`` is the part of the item's tokens in tiles of at least
-    ``shortest`` tokens. Case and ASCII punctuation are ignored. Items under
-    ``shortest`` tokens say too little to be found, nor are NULL or empty texts
-    on either side. Rows that repeat come back as often as they stand in
+    ``shortest`` tokens. Case and ASCII punctuation are ignored. An item under
+    ``shortest`` tokens is found where it stands whole. NULL and empty texts on
+    either side are never found. Rows that repeat come back as often as they stand in
     ``docs``; items that repeat are each reported.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
@@ -154,11 +181,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **search) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text gives no benchmark item away."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", shortest: int = 5, **search) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text gives no benchmark item away.
+
+    An item under ``shortest`` tokens, such as a one-word answer, gives nothing away: clean texts hold it too.
+    """
     mark = F.xxhash64(F.col(text_col))
     texts = docs.select(mark.alias("_text"), F.col(text_col).alias("text"))
-    found = find_benchmark_items(texts, benchmark, "_text", "text", **search)
-    found = cut_lineage(found.select(F.col("doc_id").alias("_text")).distinct())
+    found = find_benchmark_items(texts, benchmark, "_text", "text", shortest=shortest, **search)
+    found = cut_lineage(found.where(F.col("longest") >= shortest).select(F.col("doc_id").alias("_text")).distinct())
     marked = docs.select(F.struct("*").alias("row"), mark.alias("_text"))
     return join_measured(marked, found, "_text", "left_anti").select("row.*")
