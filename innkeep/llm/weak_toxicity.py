@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ LEAST_SURPRISE = 28.0
 LEARNED_SURPRISE = 16.0
 EM_STEPS = 30
 EPOCHS = 12
-SAMPLE_DOCS = 8000
+SAMPLE_DOCS = 12_000
 
 
 def term_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,16 +105,21 @@ def posterior_labels(votes: np.ndarray, prior: float) -> np.ndarray:
     return weight
 
 
-def fit_linear(target: np.ndarray, rows: list[np.ndarray], seed: int = 0) -> tuple[np.ndarray, float]:
-    """Logistic regression of the posteriors on the features present, by stochastic gradient steps with decay."""
+def fit_linear(target: np.ndarray, flat: np.ndarray, text: np.ndarray, seed: int = 0) -> tuple[np.ndarray, float]:
+    """Logistic regression of the posteriors on the features present, by stochastic gradient steps with decay.
+
+    ``flat`` holds the features of all texts, one text after another, and ``text`` the text of each.
+    """
     rng = np.random.default_rng(seed)
-    flat, size = np.concatenate(rows), 1 << TABLE_BITS
+    size = 1 << TABLE_BITS
     seen = np.bincount(flat, minlength=size)
-    toxic = np.bincount(flat, weights=np.repeat(target, [len(r) for r in rows]), minlength=size)
+    toxic = np.bincount(flat, weights=target[text], minlength=size)
     learned = _surprise(toxic, seen - toxic, float(target.mean())) > LEARNED_SURPRISE
     table, bias = np.zeros(size, np.float32), -2.0
     pull = np.where(learned, 1 / np.sqrt(1 + seen), 0).astype(np.float32)  # common words learn slowly
-    rows = [r[learned[r]] for r in rows]
+    told = learned[flat]
+    flat, text = flat[told], text[told]
+    rows = np.split(flat, np.searchsorted(text, np.arange(1, len(target))))
     for epoch in range(EPOCHS):
         for i in rng.permutation(len(rows)):
             error = 1 / (1 + np.exp(-np.clip(table[rows[i]].sum() + bias, -30, 30))) - target[i]
@@ -132,19 +138,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sample = _present(labelled_texts(docs, labels, label_col, sample_docs)).toArrow()
-    known = np.clip(np.asarray(sample["label"]), 0, 1).astype(np.int64)
+    known = np.clip(np.asarray(sample["label"]), 0, 1).astype(np.int8)
     table, bias = np.zeros(1 << TABLE_BITS, np.float32), -30.0
     if len(known):
-        each = [np.asarray(x.values) for x in sample["rows"]]
-        rows, text = np.concatenate(each), np.repeat(np.arange(len(each), dtype=np.int32), [len(r) for r in each])
+        lists = sample.column("rows")
+        rows = np.concatenate([part.flatten().to_numpy() for part in lists.chunks])
+        text = np.repeat(np.arange(len(known), dtype=np.int32), pc.list_value_length(lists).to_numpy())
         listed = np.unique(term_features(pa.array(insults))[0][: len(insults)])
         voters = choose_voters(known, rows, text, listed)
-        place = np.searchsorted(voters, rows)
-        hit = np.append(voters, -1)[place] == rows
-        votes = np.zeros((len(each), len(voters)), np.float32)
-        votes[text[hit], place[hit]] = 1
+        votes_of = np.full(1 << TABLE_BITS, -1, np.int32)
+        votes_of[voters] = np.arange(len(voters))
+        voter = votes_of[rows]
+        hit = voter >= 0
+        votes = np.zeros((len(known), len(voters)), np.float32)
+        votes[text[hit], voter[hit]] = 1
         posterior = posterior_labels(votes, float(np.clip(known.mean(), 0.001, 0.5)))
-        table, bias = fit_linear(posterior, each)
+        table, bias = fit_linear(posterior, rows, text)
         table[np.abs(table) < 0.02] = 0
     shared = docs.sparkSession.sparkContext.broadcast((table, bias))
 
