@@ -33,8 +33,8 @@ from innkeep.plans.measured import join_measured
 from innkeep.plans.storage import cut_lineage
 
 BUCKET_PLACES = 20_000
-#: A minimiser is very frequent if it makes up more than this part of all; so there are fewer than its inverse.
-FREQUENT_PART = 1 / 10_000
+#: A minimiser that stands at more places than this is very frequent. No bucket gets more strings for one minimiser, however large the corpus.
+FREQUENT_PLACES = 1_000
 
 
 def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
@@ -191,9 +191,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.where("text IS NOT NULL").select("key", "text")
 
     places = cut_lineage(_minimiser_places(texts, window, anchor))
-    total = places.agg(F.coalesce(F.sum("places"), F.lit(0))).first()[0]
     shared = places.groupBy("minimiser").agg(F.sum("places").alias("n")).where("n > 1").select(
-        "minimiser", (F.col("n") > max(100, total * FREQUENT_PART)).alias("often"))
+        "minimiser", (F.col("n") > FREQUENT_PLACES).alias("often"))
     marks = cut_lineage(places.select("key", "minimiser").join(shared, "minimiser").groupBy("key").agg(
         F.collect_set(F.when(~F.col("often"), F.col("minimiser"))).alias("shared"),
         F.collect_set(F.when(F.col("often"), F.col("minimiser"))).alias("frequent")))

@@ -113,6 +113,28 @@ def test_very_frequent_passages_are_cut_too(docs, monkeypatch):
     assert sorted(map(tuple, substring_dedup.remove_repeated_passages(docs).collect())) == expected
 
 
+def test_no_bucket_gets_many_strings_for_one_phrase(spark, monkeypatch):
+    rng = random.Random(12)
+    phrase = " ".join(_words(rng, 20))
+    texts = [" ".join(_words(rng, 40) + [phrase] + _words(rng, 40)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:2])), "doc_id bigint, text string")
+    packed, largest = substring_dedup._packed_windows, []
+
+    def measured(*args):
+        out = packed(*args[:-1], 2000)
+        largest.append(out.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return out
+
+    monkeypatch.setattr(substring_dedup, "_packed_windows", measured)
+    results = []
+    for limit in (20, 10**6):
+        monkeypatch.setattr(substring_dedup, "FREQUENT_PLACES", limit)
+        results.append(sorted(map(tuple, substring_dedup.remove_repeated_passages(docs).collect())))
+    assert results[0] == results[1]
+    assert {r[0] for r in results[0] if r[2]} == {0, 1, 150, 151}
+    assert largest[0] < 20 < 90 <= largest[1]
+
+
 def test_text_statistics_equal_plain_counting(docs, rows):
     texts = {r[0]: r[1] or "" for r in rows}
     for r in robust_rules.judge_quality(docs, prior_rows=5).collect():
@@ -171,6 +193,16 @@ def test_moved_and_recased_sentences_are_found(spark):
     assert string_tiling.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whole(spark):
+    items = [(1, "Too short"), (2, "too short!"), (3, "short"), (4, "one two three four"), (5, "..."), (6, "w1 w2 w3 w4 w5 w6")]
+    texts = ["this is too, short", "short too", "one two three", "one two three four five one two three four", "too", None, "", "w1 w2 w3 w4 w5 w6 short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    got = sorted((r.doc_id, r.item_id, r.coverage) for r in string_tiling.find_benchmark_items(docs, bench).collect())
+    assert got == [(0, 1, 1.0), (0, 2, 1.0), (0, 3, 1.0), (1, 3, 1.0), (3, 4, 1.0), (7, 3, 1.0), (7, 6, 1.0)]
+    assert {r.doc_id for r in string_tiling.drop_contaminated(docs, bench).collect()} == set(range(7))
+
+
 def test_mix_meets_its_targets(docs, rows):
     out = source_mixing.mix_sources(docs).collect()
     assert len(out) == len(rows) and all(r.taken in (0, r.size, 2 * r.size) for r in out)
