@@ -1,8 +1,8 @@
 """No-shows reported by timers, as bookings and check-ins stream in.
 
-Every booking keeps its own small state and a timer that goes off once its
-arrival day has passed. No other row needs to arrive for that. A check-in that
-reaches the stream late takes the report back.
+Bookings wait for a timer that goes off once their arrival day has passed. No
+other row needs to arrive for that. A check-in that reaches the stream late
+takes the report back. Bookings with neighbouring numbers share one state.
 """
 
 from __future__ import annotations
@@ -25,49 +25,74 @@ _SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _CHANGES = "reservation_id bigint, hotel_id bigint, room_id bigint, deadline bigint, change int"
+#: 2 ** 8 neighbouring booking numbers share one state, since a call to the state store costs as much as the work on many bookings.
+_SHARED_BITS = 8
 
 
 class NoShowTimer(StatefulProcessor):
     """Gives a change of 1 when a booking's deadline passes without a check-in, and of -1 when a report is taken back.
 
-    Times are milliseconds since 1970. The state of a booking whose guest came in time stays, since the booking's own row may still be
-    on its way.
+    Times are milliseconds since 1970. Each group of bookings has a timer for the earliest deadline that it still waits for. The state of a
+    booking whose guest came in time stays, since the booking's own row may still be on its way.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.booking = handle.getValueState("booking", "hotel_id bigint, room_id bigint, deadline bigint")
-        self.arrival = handle.getValueState("arrival", "first bigint")
-        self.report = handle.getValueState("report", "at bigint")
+        numbers = "array<bigint>"
+        self.bookings = handle.getValueState(
+            "bookings", f"reservation_id {numbers}, hotel_id {numbers}, room_id {numbers}, deadline {numbers}, first_arrival {numbers}")
+        self.waiting = handle.getValueState("waiting", f"reservation_id {numbers}")
 
-    def _came_in_time(self) -> bool:
-        return self.arrival.exists() and self.booking.exists() and self.arrival.get()[0] < self.booking.get()[2]
+    def _read(self) -> tuple[dict[int, list], set[int]]:
+        """``[hotel, room, deadline, first arrival]`` of each booking, and the bookings whose deadline has not passed."""
+        bookings, waiting = self.bookings.get(), self.waiting.get()
+        return {number: rest for number, *rest in zip(*bookings)} if bookings else {}, set(waiting[0]) if waiting else set()
+
+    def _wait(self, bookings: dict[int, list], waiting: set[int]) -> None:
+        self.waiting.update((list(waiting),))
+        if waiting:
+            self.handle.registerTimer(min(bookings[number][2] for number in waiting))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        for row in rows:
-            if row.deadline is None:
-                first = self.arrival.get()[0] if self.arrival.exists() else row.arrival
-                self.arrival.update((min(first, row.arrival),))
-            elif not self.booking.exists():
-                self.booking.update((row.hotel_id, row.room_id, row.deadline))
-                self.handle.registerTimer(row.deadline)
-        if self.report.exists() and self._came_in_time():
-            self.report.clear()
-            yield self._change(key, -1)
+        bookings, waiting = self._read()
+        new = set()
+        for number, hotel, room, deadline, arrival in (row[1:] for row in rows):
+            booking = bookings.setdefault(number, [None, None, None, None])
+            if deadline is None:
+                reported = booking[2] is not None and number not in waiting and number not in new and not _came_in_time(booking)
+                booking[3] = arrival if booking[3] is None else min(booking[3], arrival)
+                if reported and _came_in_time(booking):
+                    yield _change(number, booking, -1)
+            elif booking[2] is None:
+                booking[:3] = hotel, room, deadline
+                new.add(number)
+        self.bookings.update(tuple(map(list, zip(*((number, *booking) for number, booking in bookings.items())))))
+        if new:
+            self._wait(bookings, waiting | new)
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        if not self._came_in_time():
-            self.report.update((expiredTimerInfo.getExpiryTimeInMs(),))
-            yield self._change(key, 1)
-
-    def _change(self, key: tuple, change: int) -> Row:
-        hotel, room, deadline = self.booking.get()
-        return Row(reservation_id=key[0], hotel_id=hotel, room_id=room, deadline=deadline, change=change)
+        bookings, waiting = self._read()
+        now = max(timerValues.getCurrentProcessingTimeInMs(), expiredTimerInfo.getExpiryTimeInMs())
+        passed = {number for number in waiting if bookings[number][2] <= now}
+        for number in passed:
+            if not _came_in_time(bookings[number]):
+                yield _change(number, bookings[number], 1)
+        self._wait(bookings, waiting - passed)
 
     def close(self) -> None:
         pass
 
 
+def _came_in_time(booking: list) -> bool:
+    _, _, deadline, arrival = booking
+    return arrival is not None and arrival < deadline
+
+
+def _change(number: int, booking: list, change: int) -> Row:
+    hotel, room, deadline, _ = booking
+    return Row(reservation_id=number, hotel_id=hotel, room_id=room, deadline=deadline, change=change)
+
+
 def no_show_timer_stream(bookings: DataFrame, check_ins: DataFrame, as_of, target: str, checkpoint: str) -> DataFrame:
     """``(reservation_id, hotel_id, room_id, reported_at)`` of every booking whose guest had not come by midnight after the planned arrival.
 
@@ -79,15 +104,18 @@ def no_show_timer_stream(bookings: DataFrame, check_ins: DataFrame, as_of, targe
     spark = bookings.sparkSession
     millis = lambda c: F.unix_millis(c.cast("timestamp"))
     none = F.lit(None).cast("bigint")
-    rows = bookings.select("reservation_id", "hotel_id", "room_id", millis(F.date_add("check_in_plan", 1)).alias("deadline"), none.alias("arrival")).union(
-        check_ins.where("reservation_id IS NOT NULL AND check_in_fact IS NOT NULL").select("reservation_id", none, none, none, millis(F.col("check_in_fact"))))
+    neighbours = F.shiftright("reservation_id", _SHARED_BITS).alias("neighbours")
+    rows = bookings.where("check_in_plan IS NOT NULL").select(
+        neighbours, "reservation_id", "hotel_id", "room_id", millis(F.date_add("check_in_plan", 1)).alias("deadline"), none.alias("arrival")).union(
+        check_ins.where("reservation_id IS NOT NULL AND check_in_fact IS NOT NULL").select(
+            neighbours, "reservation_id", none, none, none, millis(F.col("check_in_fact"))))
     # The processor travels whole: Spark starts it in a process that may not find this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     before = {name: spark.conf.get(name) for name in _SETTINGS}
     try:
         for name, value in _SETTINGS.items():
             spark.conf.set(name, value)
-        changes = rows.groupBy("reservation_id").transformWithState(NoShowTimer(), _CHANGES, "Update", "ProcessingTime")
+        changes = rows.groupBy("neighbours").transformWithState(NoShowTimer(), _CHANGES, "Update", "ProcessingTime")
         writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, target, batch_id))
         run_until_caught_up(writer, checkpoint)
     finally:

@@ -177,3 +177,17 @@ def test_no_shows_are_reported_once_and_taken_back_across_restarts(spark, data_d
     _feed(late, sources["check_info"], [late])  # takes back what was reported before
     assert _rows(run()) == expected
     assert _rows(run()) == expected
+
+
+def test_neighbouring_bookings_share_one_no_show_state(spark, scratch):
+    # Made-up bookings: each third guest comes in time, each third too late, the others never.
+    spark.range(1000).selectExpr(
+        "id AS reservation_id", "1L AS hotel_id", "id AS room_id", "1L AS guest_id", "date_add(DATE'2025-01-01', int(id % 50)) AS check_in_plan",
+        "DATE'2025-12-01' AS check_out_plan", "TIMESTAMP_NTZ'2024-12-01' AS reservation_date").coalesce(1).write.parquet(f"{scratch}/bookings")
+    spark.range(1000).where("id % 3 < 2").selectExpr(
+        "id AS check_in_id", "id AS reservation_id", "cast(date_add(DATE'2025-01-01', int(id % 50 + id % 3)) AS timestamp_ntz) AS check_in_fact",
+        "CAST(NULL AS timestamp_ntz) AS check_out_fact").coalesce(1).write.parquet(f"{scratch}/check_ins")
+    got = no_show_timer_stream(_stream(spark, f"{scratch}/bookings", "reservations"), _stream(spark, f"{scratch}/check_ins", "check_info"),
+                               "2026-01-31", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert sorted(r.reservation_id for r in got.collect()) == [i for i in range(1000) if i % 3]
+    assert spark.read.format("statestore").option("stateVarName", "bookings").load(f"{scratch}/checkpoint").count() == 4
