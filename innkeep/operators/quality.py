@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.exprs import money
+from innkeep.plans.measured import rows_without_match
 from innkeep.sources.schema import (
     FOREIGN_KEYS,
     NOT_NULL,
@@ -100,10 +101,10 @@ def orphan_violations(t: Tables) -> DataFrame:
     """Rows whose non-NULL foreign key names no parent row, one row per row and reference."""
     frames = []
     for child, column, parent, parent_key in FOREIGN_KEYS:
-        c = getattr(t, child).where(F.col(column).isNotNull())
-        p = getattr(t, parent).select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
+        c = getattr(t, child).select(*dict.fromkeys([column, *PRIMARY_KEYS[child]])).where(F.col(column).isNotNull())
+        p = getattr(t, parent).select(F.col(parent_key).alias(column))
         frames.append(
-            c.join(p, column, "left_anti").select(
+            rows_without_match(c, p, column).select(
                 F.lit(child).alias("table_name"), F.lit(f"foreign_key:{column}").alias("rule"),
                 row_key(child).alias("row_key"),
             )

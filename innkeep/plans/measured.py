@@ -9,6 +9,8 @@ BROADCAST_BYTES = 128 << 20
 ROW_BYTES = 64
 #: A key is frequent if it fills more than this part of all rows; so there are fewer such keys than its inverse.
 FREQUENT_PART = 1 / 10_000
+#: About so many rows go to one task of those that ``dealt_by_key`` deals.
+TASK_ROWS = 1_000_000
 
 
 def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner", extra_bytes: Column | None = None) -> DataFrame:
@@ -22,6 +24,24 @@ def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner", ex
     return large.join(F.broadcast(small) if held <= BROADCAST_BYTES else small, on, how)
 
 
+def dealt_by_key(rows: DataFrame, *keys: str, beside: int = 0) -> DataFrame:
+    """``rows`` dealt by ``keys`` to a number of tasks that follows theirs and the ``beside`` that join them; few rows stay as they are.
+
+    Shuffled numbers take a few bytes each but many times that when sorted or
+    grouped, so partitions that are merged up to a size in bytes could ask for
+    gigabytes in one task.
+    """
+    parts = (rows.count() + beside) // TASK_ROWS
+    return rows.repartition(1 + parts, *keys) if parts else rows
+
+
+def rows_without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in none of ``others``, by broadcast while these are few, else in tasks of bounded size."""
+    if others.count() * ROW_BYTES <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(others), key, "left_anti")
+    return rows.join(dealt_by_key(others, key, beside=rows.count()), key, "left_anti")
+
+
 def join_uneven(large: DataFrame, small: DataFrame, key: str, rows: str) -> DataFrame:
     """Left join of ``small``, unique in ``key``, where a few keys may fill much of ``large``.
 

@@ -16,3 +16,17 @@ def test_uneven_join_gives_the_same_by_broadcast_and_by_shuffle(spark, monkeypat
         out = measured.join_uneven(large, small, "key", "n")
         assert out.columns == ["id", "n", "value"]
         assert Counter((r.id, r.value) for r in out.collect()) == expected
+
+
+def test_tasks_that_look_for_missing_keys_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(measured, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(measured, "TASK_ROWS", 10)
+    rows = spark.range(300).selectExpr("nullif(id % 150, 149) AS k", "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = measured.rows_without_match(rows, spark.range(100).withColumnRenamed("id", "k"), "k")
+        assert out.rdd.getNumPartitions() == 41
+        assert sorted(r.id for r in out.collect()) == [i for i in range(300) if i % 150 >= 100]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
