@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.exprs import money
-from innkeep.plans.measured import rows_without_match
+from innkeep.plans.measured import dealt_by_key, rows_without_match
 from innkeep.sources.schema import (
     FOREIGN_KEYS,
     NOT_NULL,
@@ -82,7 +82,7 @@ def key_violations(t: Tables) -> DataFrame:
     keys = [(table, PRIMARY_KEYS[table]) for table in TABLE_NAMES] + list(UNIQUE_KEYS)
     frames = []
     for table, cols in keys:
-        df = getattr(t, table)
+        df = dealt_by_key(getattr(t, table).select(*cols), *cols)
         counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
         if len(cols) == 1:
             key = F.col(cols[0]).cast("string")

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from tables import make_tables
 
 from innkeep.operators import quality
+from innkeep.plans import measured
 
 D1 = dt.date(2025, 3, 1)
 D2 = dt.date(2025, 3, 4)
@@ -64,6 +65,16 @@ def test_key_violations(spark):
     ], key=_key)
 
 
+def test_repeated_keys_are_counted_in_tasks_that_follow_the_number_of_rows(spark, monkeypatch):
+    t = _db(spark)
+    expected = _rows(quality.key_violations(t))
+    dealt = []
+    monkeypatch.setattr(measured, "TASK_ROWS", 1)
+    monkeypatch.setattr(quality, "dealt_by_key", lambda *a: dealt.append(measured.dealt_by_key(*a)) or dealt[-1])
+    assert _rows(quality.key_violations(t)) == expected
+    assert max(rows.rdd.getNumPartitions() for rows in dealt) == 5
+
+
 def test_orphan_violations(spark):
     got = _rows(quality.orphan_violations(_db(spark)))
     assert got == sorted([
