@@ -76,7 +76,7 @@ def _minimiser_places(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                 [part["key"].take(pa.array(found["text"])), pa.array(found["minimiser"]), pa.array(found["places"])],
                 ["key", "minimiser", "places"])
 
-    return docs.mapInArrow(run, "key string, minimiser bigint, places bigint")
+    return docs.mapInArrow(run, "key binary, minimiser bigint, places bigint")
 
 
 def _packed_windows(docs: DataFrame, window: int, anchor: int, buckets: int) -> DataFrame:
@@ -105,10 +105,10 @@ def _packed_windows(docs: DataFrame, window: int, anchor: int, buckets: int) ->
                         place = int.from_bytes(name[:6], "big") if alone[a] else int(own[a])
                         for column, value in zip(out.values(), (place % buckets, name, packed, key, int(a))):
                             column.append(value)
-            types = (pa.int32(), pa.binary(), pa.binary(), pa.string(), pa.int64())
+            types = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], list(out))
 
-    return docs.mapInArrow(run, "bucket int, id binary, packed binary, key string, start bigint")
+    return docs.mapInArrow(run, "bucket int, id binary, packed binary, key binary, start bigint")
 
 
 def repeated_windows(strings: list[bytes], copies: np.ndarray, window: int) -> list[np.ndarray]:
@@ -187,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     and other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    docs = docs.withColumn("key", F.md5("text"))
+    docs = docs.withColumn("key", F.unhex(F.md5("text")))
     texts = docs.where("text IS NOT NULL").select("key", "text")
 
     places = cut_lineage(_minimiser_places(texts, window, anchor))

@@ -113,6 +113,19 @@ def test_very_frequent_passages_are_cut_too(docs, monkeypatch):
     assert sorted(map(tuple, substring_dedup.remove_repeated_passages(docs).collect())) == expected
 
 
+def test_passages_travel_with_short_text_keys(docs, monkeypatch):
+    packed, sizes = substring_dedup._packed_windows, set()
+
+    def measured(*args):
+        out = packed(*args)
+        sizes.update(r[0] for r in out.select(F.octet_length("key")).distinct().collect())
+        return out
+
+    monkeypatch.setattr(substring_dedup, "_packed_windows", measured)
+    substring_dedup.remove_repeated_passages(docs)
+    assert sizes == {16}
+
+
 def test_no_bucket_gets_many_strings_for_one_phrase(spark, monkeypatch):
     rng = random.Random(12)
     phrase = " ".join(_words(rng, 20))
