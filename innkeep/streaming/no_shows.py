no_show_timer_stream: hand bookings to the timers as data frames

Symptom: no_show_timer_stream used about 1,400 s of Python CPU per GB of input, while the JVM used about 100 s.
Evidence: A profile of the timers put 88 % of their time into turning rows into Python objects, one cell at a time, and 12 % into the work on bookings and state.
Fix: The timers now take data frames, which Spark fills by column. State, timers and reports are the same. Checkpoints of the row-wise version can't be continued: start with a new target and checkpoint, which gives the same reports.
Effect: at 1 GB of input CPU 996 -> 796 s, shuffle 0.24 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4049 -> 2872 s, shuffle 1.46 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 50 -> 84 MB; with hot keys, at 1 GB of input CPU 1023 -> 928 s, shuffle 0.24 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -10,8 +10,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
@@ -24,9 +25,12 @@ _SETTINGS = {
     # With timers, batches without data would go on for ever. Those of the past go off in the batch that sets them.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_EVENT = ["reservation_id", "hotel_id", "room_id", "time", "is_booking"]
 _CHANGES = "reservation_id bigint, hotel_id bigint, room_id bigint, deadline bigint, change int"
 #: 2 ** 8 neighbouring booking numbers share one state, since a call to the state store costs as much as the work on many bookings.
 _SHARED_BITS = 8
+#: Bookings without a number share a state that no number leads to.
+_UNNUMBERED = 1 << 62
 
 
 class NoShowTimer(StatefulProcessor):
@@ -34,6 +38,9 @@ class NoShowTimer(StatefulProcessor):
 
     Times are milliseconds since 1970. Each group of bookings has a timer for the earliest deadline that it still waits for. The state of a
     booking whose guest came in time stays, since the booking's own row may still be on its way.
+
+    Rows come as data frames, which Spark fills by column; single rows would cost far more than the work on them. Hotels and rooms come as
+    text, empty if there is none, since pandas rounds large numbers that stand beside missing ones.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -53,31 +60,31 @@ class NoShowTimer(StatefulProcessor):
         if waiting:
             self.handle.registerTimer(min(bookings[number][2] for number in waiting))
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         bookings, waiting = self._read()
-        new = set()
-        for number, hotel, room, deadline, arrival in (row[1:] for row in rows):
+        new, taken_back = set(), []
+        for number, hotel, room, time, is_booking in (row for part in rows for row in part[_EVENT].itertuples(index=False, name=None)):
+            number = None if key[0] == _UNNUMBERED else number
             booking = bookings.setdefault(number, [None, None, None, None])
-            if deadline is None:
+            if not is_booking:
                 reported = booking[2] is not None and number not in waiting and number not in new and not _came_in_time(booking)
-                booking[3] = arrival if booking[3] is None else min(booking[3], arrival)
+                booking[3] = time if booking[3] is None else min(booking[3], time)
                 if reported and _came_in_time(booking):
-                    yield _change(number, booking, -1)
+                    taken_back.append(number)
             elif booking[2] is None:
-                booking[:3] = hotel, room, deadline
+                booking[:3] = _id(hotel), _id(room), time
                 new.add(number)
         self.bookings.update(tuple(map(list, zip(*((number, *booking) for number, booking in bookings.items())))))
         if new:
             self._wait(bookings, waiting | new)
+        yield from _changes(bookings, taken_back, -1)
 
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
         bookings, waiting = self._read()
         now = max(timerValues.getCurrentProcessingTimeInMs(), expiredTimerInfo.getExpiryTimeInMs())
         passed = {number for number in waiting if bookings[number][2] <= now}
-        for number in passed:
-            if not _came_in_time(bookings[number]):
-                yield _change(number, bookings[number], 1)
         self._wait(bookings, waiting - passed)
+        yield from _changes(bookings, [number for number in passed if not _came_in_time(bookings[number])], 1)
 
     def close(self) -> None:
         pass
@@ -88,9 +95,14 @@ def _came_in_time(booking: list) -> bool:
     return arrival is not None and arrival < deadline
 
 
-def _change(number: int, booking: list, change: int) -> Row:
-    hotel, room, deadline, _ = booking
-    return Row(reservation_id=number, hotel_id=hotel, room_id=room, deadline=deadline, change=change)
+def _id(text: str) -> int | None:
+    return int(text) if text else None
+
+
+def _changes(bookings: dict[int, list], numbers: list[int], change: int) -> Iterator[pd.DataFrame]:
+    if numbers:
+        rows = [(number, *bookings[number][:3], change) for number in numbers]
+        yield pd.DataFrame(rows, columns=["reservation_id", "hotel_id", "room_id", "deadline", "change"], dtype=object)
 
 
 def no_show_timer_stream(bookings: DataFrame, check_ins: DataFrame, as_of, target: str, checkpoint: str) -> DataFrame:
@@ -103,19 +115,21 @@ def no_show_timer_stream(bookings: DataFrame, check_ins: DataFrame, as_of, targe
     """
     spark = bookings.sparkSession
     millis = lambda c: F.unix_millis(c.cast("timestamp"))
-    none = F.lit(None).cast("bigint")
-    neighbours = F.shiftright("reservation_id", _SHARED_BITS).alias("neighbours")
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+    neighbours = F.coalesce(F.shiftright("reservation_id", _SHARED_BITS), F.lit(_UNNUMBERED)).alias("neighbours")
+    number = F.coalesce("reservation_id", F.lit(0)).alias("reservation_id")
     rows = bookings.where("check_in_plan IS NOT NULL").select(
-        neighbours, "reservation_id", "hotel_id", "room_id", millis(F.date_add("check_in_plan", 1)).alias("deadline"), none.alias("arrival")).union(
+        neighbours, number, text("hotel_id"), text("room_id"), millis(F.date_add("check_in_plan", 1)).alias("time"),
+        F.lit(True).alias("is_booking")).union(
         check_ins.where("reservation_id IS NOT NULL AND check_in_fact IS NOT NULL").select(
-            neighbours, "reservation_id", none, none, none, millis(F.col("check_in_fact"))))
+            neighbours, number, F.lit(""), F.lit(""), millis(F.col("check_in_fact")), F.lit(False)))
     # The processor travels whole: Spark starts it in a process that may not find this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     before = {name: spark.conf.get(name) for name in _SETTINGS}
     try:
         for name, value in _SETTINGS.items():
             spark.conf.set(name, value)
-        changes = rows.groupBy("neighbours").transformWithState(NoShowTimer(), _CHANGES, "Update", "ProcessingTime")
+        changes = rows.groupBy("neighbours").transformWithStateInPandas(NoShowTimer(), _CHANGES, "Update", "ProcessingTime")
         writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, target, batch_id))
         run_until_caught_up(writer, checkpoint)
     finally:

@@ -8,6 +8,7 @@ from innkeep.operators import bookings
 from innkeep.sources.schema import SCHEMAS
 from innkeep.sources.tables import load_tables
 from innkeep.streaming import jobs as streams
+from innkeep.streaming.common import read_table_stream
 from innkeep.streaming.no_shows import no_show_timer_stream
 
 
@@ -191,3 +192,35 @@ def test_neighbouring_bookings_share_one_no_show_state(spark, scratch):
                                "2026-01-31", f"{scratch}/out", f"{scratch}/checkpoint")
     assert sorted(r.reservation_id for r in got.collect()) == [i for i in range(1000) if i % 3]
     assert spark.read.format("statestore").option("stateVarName", "bookings").load(f"{scratch}/checkpoint").count() == 4
+
+
+def test_no_shows_keep_missing_and_very_large_ids(spark, scratch):
+    # Made-up bookings: some lack a number, hotel or room, one comes twice, and some ids are too large for a float.
+    large = 2 ** 60 + 1
+    bookings = "reservation_id bigint, hotel_id bigint, room_id bigint, day int"
+    check_ins = "check_in_id bigint, reservation_id bigint, day int"
+    feed_bookings = lambda *rows: _feed(None, f"{scratch}/bookings", [spark.createDataFrame(rows, bookings).selectExpr(
+        "reservation_id", "hotel_id", "room_id", "1L AS guest_id", "date_add(DATE'2025-01-01', day) AS check_in_plan", "DATE'2025-12-01' AS check_out_plan",
+        "TIMESTAMP_NTZ'2024-12-01' AS reservation_date")])
+    feed_check_ins = lambda *rows: _feed(None, f"{scratch}/check_ins", [spark.createDataFrame(rows, check_ins).selectExpr(
+        "check_in_id", "reservation_id", "cast(date_add(DATE'2025-01-01', day) AS timestamp_ntz) AS check_in_fact", "CAST(NULL AS timestamp_ntz) AS check_out_fact")])
+    run = lambda: {(r.reservation_id, r.hotel_id, r.room_id, r.reported_at.day) for r in no_show_timer_stream(
+        _stream(spark, f"{scratch}/bookings", "reservations"), _stream(spark, f"{scratch}/check_ins", "check_info"),
+        "2026-01-31", f"{scratch}/out", f"{scratch}/checkpoint").collect()}
+
+    feed_bookings((1, large, large + 2, 0), (2, None, 5, 0), (3, 6, None, 1), (large, 7, 8, 2), (large + 1, 7, 8, 2), (5, 1, 1, None), (7, 1, 2, 3), (7, 1, 2, 3),
+                  (None, 3, 3, 1))
+    feed_check_ins((1, large + 1, 1), (2, None, 1), (3, 999, 1), (4, 2, None))
+    reported = {(1, large, large + 2, 2), (2, None, 5, 2), (3, 6, None, 3), (large, 7, 8, 4), (7, 1, 2, 5), (None, 3, 3, 3)}
+    assert run() == reported
+    feed_bookings((998, None, None, 2), (999, 4, None, 2))
+    feed_check_ins((5, 7, 1), (6, large, 5))  # the first came in time, the second too late
+    assert run() == reported - {(7, 1, 2, 5)} | {(998, None, None, 4)}
+
+
+def test_no_show_timers_read_rows_by_column(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = [read_table_stream(spark, folder, table) for table in ("reservations", "check_info")]
+    no_show_timer_stream(*tables, "2026-01-31", f"{scratch}/out", f"{scratch}/checkpoint")
+    operators = {r.operatorName for r in spark.read.format("state-metadata").load(f"{scratch}/checkpoint").collect()}
+    assert operators == {"transformWithStateInPandasExec"}
