guest_service_share: shuffle ids before names and prices

Symptom: guest_service_share shuffled 219 MB for 60 MB of input.
Evidence: Per exchange, names of hotels, guests and services and prices went through up to three shuffles each (109 MB in three exchanges), and line totals per stay took two shuffles (37 MB), first by stay and service, then by stay.
Fix: Stays meet the guests' totals first and names after that; lines meet the catalogue after their stay; line totals per stay are grouped once. Other reports on service lines, debts and guest profiles share these steps. Results are the same, also for guests stored twice and lines without price or quantity.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 729 -> 630 s, shuffle 2.12 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 336 -> 331 MB; at 6 GB of input CPU 2663 -> 2359 s, shuffle 13.54 -> 8.96 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 23 -> 31 s, peak JVM execution memory of a task 1275 -> 1107 MB; with hot keys, at 1 GB of input CPU 600 -> 583 s, shuffle 1.92 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 405 -> 344 MB.

@@ -34,15 +34,10 @@ def priced_lines(t: Tables, lines: DataFrame | None = None) -> DataFrame:
 
 def line_totals_by_stay(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     """Per check_in_id: summed quantity and amount over lines of known services."""
-    g = t.guest_services if lines is None else lines
-    per_service = g.groupBy("check_in_id", "service_id").agg(
-        F.sum("quantity").alias("qty"), F.count(F.lit(1)).alias("lines")
-    )
-    priced = per_service.join(t.services.select("service_id", "service_price"), "service_id")
-    return priced.groupBy("check_in_id").agg(
-        F.sum("qty").alias("service_qty"),
-        F.sum(line_amount("qty", "service_price")).alias("service_cost"),
-        F.sum("lines").alias("service_lines"),
+    return priced_lines(t, lines).groupBy("check_in_id").agg(
+        F.sum("quantity").alias("service_qty"),
+        F.sum("line_amount").alias("service_cost"),
+        F.count(F.lit(1)).alias("service_lines"),
     )
 
 
@@ -80,20 +75,22 @@ def nights_by_month(rows: DataFrame, start: str, end: str) -> DataFrame:
         "nights", in_month.cast("long"))
 
 
-def stay_context(t: Tables, with_guest: bool = True) -> DataFrame:
+def stay_context(t: Tables, with_guest: bool = True, per_guest: DataFrame | None = None) -> DataFrame:
     """Per stay: its booking's hotel and guest (and the guest's display name).
 
     Built at stay level, so the service lines, the largest table, are
-    shuffled only once when they meet it on ``check_in_id``.
+    shuffled only once when they meet it on ``check_in_id``. ``per_guest`` may
+    add columns per ``guest_id`` and ``hotel_id``. Names come last, so that
+    the joins before them shuffle ids only.
     """
-    stays = (
-        t.check_info.select("check_in_id", "reservation_id")
-        .join(t.reservations.select("reservation_id", "hotel_id", "guest_id"), "reservation_id")
-        .join(t.hotels.select("hotel_id", "hotel_name"), "hotel_id")
+    stays = t.check_info.select("check_in_id", "reservation_id").join(
+        t.reservations.select("reservation_id", "hotel_id", "guest_id"), "reservation_id"
     )
+    if per_guest is not None:
+        stays = stays.join(per_guest, ["guest_id", "hotel_id"], "left")
     if with_guest:
         stays = stays.join(t.guests.select("guest_id", lenient_name().alias("guest_name")), "guest_id")
-    return stays
+    return stays.join(t.hotels.select("hotel_id", "hotel_name"), "hotel_id")
 
 
 def service_line_base(t: Tables, with_guest: bool = True, context: DataFrame | None = None) -> DataFrame:
@@ -101,11 +98,12 @@ def service_line_base(t: Tables, with_guest: bool = True, context: DataFrame | N
 
     A line missing any of them drops out. Adds ``guest_name`` (NULL parts read
     as empty text) and ``total_amount``. ``context`` may carry extra
-    stay-level columns (it defaults to :func:`stay_context`).
+    stay-level columns (it defaults to :func:`stay_context`). The catalogue
+    comes last, so that lines are shuffled without its names and prices.
     """
     stays = stay_context(t, with_guest) if context is None else context
     lines = t.guest_services.select("guest_service_id", "check_in_id", "service_id", "service_date", "quantity")
-    base = lines.join(t.services.select("service_id", "service_name", "service_price"), "service_id").join(
-        stays, "check_in_id"
+    base = lines.join(stays, "check_in_id").join(
+        t.services.select("service_id", "service_name", "service_price"), "service_id"
     )
     return base.withColumn("total_amount", line_amount())

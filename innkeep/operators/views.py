@@ -68,14 +68,13 @@ def guest_service_share(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     once; from a materialised ``lines`` table they are joined back.
     """
     if lines is None:
-        stays = stay_context(t)
         totals = (
             line_totals_by_stay(t)
-            .join(stays.select("check_in_id", "guest_id", "hotel_id"), "check_in_id")
+            .join(stay_context(t).select("check_in_id", "guest_id", "hotel_id"), "check_in_id")
             .groupBy("guest_id", "hotel_id")
             .agg(F.sum("service_cost").alias("total_guest_services"))
         )
-        base = service_line_base(t, context=stays.join(totals, ["guest_id", "hotel_id"], "left"))
+        base = service_line_base(t, context=stay_context(t, per_guest=totals))
     else:
         totals = lines.groupBy("guest_id", "hotel_id").agg(F.sum("total_amount").alias("total_guest_services"))
         base = lines.join(totals, ["guest_id", "hotel_id"])

@@ -178,3 +178,24 @@ def test_either_bound_of_a_report_may_be_left_out():
     assert report_period(as_of=as_of) == (dt.date(2026, 1, 1), dt.date(2026, 12, 31))
     assert report_period("2025-03-01", None, as_of) == (dt.date(2025, 3, 1), dt.date(2026, 12, 31))
     assert report_period(None, "2026-02-01", as_of) == (dt.date(2026, 1, 1), dt.date(2026, 2, 1))
+
+
+def test_service_shares_with_repeated_guests_and_missing_amounts(spark):
+    t = make_tables(
+        spark,
+        hotels=[(1, "H", None, None, None, 3, 10, None)],
+        guests=[(1, "Ann", "Solo", None, None, None), (1, "Bea", "Solo", None, None, None), (2, "Cy", None, None, None, None)],
+        reservations=[(i, 1, 1, guest, d(2025, 5, 1), d(2025, 5, 4), None) for i, guest in ((1, 1), (2, 2), (3, 2), (4, 9))],
+        check_info=[(i, i, dt.datetime(2025, 5, 1, 15), None) for i in (1, 2, 3, 4)] + [(5, 99, dt.datetime(2025, 5, 1, 15), None)],
+        services=[(1, "Spa", D("10.00")), (2, "Bar", None)],
+        guest_services=[(i, stay, service, None, quantity) for i, stay, service, quantity in (
+            (1, 1, 1, 1), (2, 2, 1, 3), (3, 3, 1, 1), (4, 3, 1, None), (5, 3, 2, 1), (6, 3, 7, 1), (7, 3, None, 1), (8, 4, 1, 1), (9, 5, 1, 1))],
+    )
+    shares = sorted((r.guest_service_id, r.guest_name, r.service_amount, r.total_guest_services, r.service_share_percent)
+                    for r in views.guest_service_share(t).collect())
+    # A guest who is stored twice has each line twice, and a total of both.
+    assert shares == [
+        (1, "Solo Ann", D("10.00"), D("20.00"), D("50.00")), (1, "Solo Bea", D("10.00"), D("20.00"), D("50.00")),
+        (2, " Cy", D("30.00"), D("40.00"), D("75.00")), (3, " Cy", D("10.00"), D("40.00"), D("25.00")),
+        (4, " Cy", None, D("40.00"), None), (5, " Cy", None, D("40.00"), None),
+    ]

@@ -1,5 +1,7 @@
 """Physical plans: no cartesian products, no Python UDFs, no unbounded single-partition step."""
 
+import re
+
 import pytest
 
 from innkeep import jobs
@@ -36,3 +38,16 @@ def test_plan_is_fit_for_scale(spark, sf001, name):
         assert node not in plan, (name, node)
     if "Window" in plan and "SinglePartition" in plan:
         assert name in BOUNDED_SINGLE_PARTITION, plan
+
+
+def test_service_lines_are_shuffled_by_stay_without_their_catalogue(spark, sf001, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # only the catalogues are smaller
+    try:
+        jobs.guest_service_share(spark, sf001).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", plan)
+    assert any("guest_service_id" in columns and keys.startswith("check_in_id") for columns, keys in shuffles), plan
+    assert not any("service_name" in columns or "service_id#" in keys for columns, keys in shuffles), plan
