register_views: count all views in one query

Symptom: register_views shuffled 366 MB for 60 MB of input.
Evidence: Each of the six views was counted by a query of its own, so stays, bookings and service lines were read and shuffled again for nearly every view: 18.3 million rows read.
Fix: One query counts all views, and Spark shuffles once what several of them read. Stays keep their column order when totals are added, so that guest_service_share can use the rows of service_lines. The views and their counts are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 633 -> 553 s, shuffle 3.44 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 2462 -> 1653 s, shuffle 23.39 -> 14.51 GB, spill 0.81 -> 0.00 GB, read 5.42 -> 1.83 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 706 -> 508 s, shuffle 3.06 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.30 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 453 MB.

@@ -87,7 +87,9 @@ def stay_context(t: Tables, with_guest: bool = True, per_guest: DataFrame | None
         t.reservations.select("reservation_id", "hotel_id", "guest_id"), "reservation_id"
     )
     if per_guest is not None:
-        stays = stays.join(per_guest, ["guest_id", "hotel_id"], "left")
+        # In the same order as without them, so that one query can use a shuffle of stays for both.
+        added = [c for c in per_guest.columns if c not in ("guest_id", "hotel_id")]
+        stays = stays.join(per_guest, ["guest_id", "hotel_id"], "left").select(*stays.columns, *added)
     if with_guest:
         stays = stays.join(t.guests.select("guest_id", lenient_name().alias("guest_name")), "guest_id")
     return stays.join(t.hotels.select("hotel_id", "hotel_name"), "hotel_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -238,14 +239,16 @@ def build_views(t: Tables, as_of: dt.datetime, lines: DataFrame | None = None) -
 
 def register_views(spark: SparkSession, t: Tables, as_of: dt.datetime) -> DataFrame:
     """Register the six views as temporary views and report each one's row count."""
-    from concurrent.futures import ThreadPoolExecutor
-
     for name, df in build_views(t, as_of).items():
         df.createOrReplaceTempView(name)
-    # Counting the six views are independent jobs; run them side by side.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        counts = list(pool.map(lambda n: (n, spark.table(n).count()), VIEW_NAMES))
-    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+    return spark.createDataFrame(view_row_counts(spark).collect(), "view_name string, row_count bigint")
+
+
+def view_row_counts(spark: SparkSession) -> DataFrame:
+    """Rows of each registered view, counted in one query, which shuffles once what several views share."""
+    counts = [spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count"))
+              for name in VIEW_NAMES]
+    return reduce(DataFrame.union, counts)
 
 
 REGISTER_VIEWS_SQL = "\nUNION ALL\n".join(

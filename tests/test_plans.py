@@ -5,6 +5,8 @@ import re
 import pytest
 
 from innkeep import jobs
+from innkeep.operators import views
+from innkeep.sources.tables import load_tables
 
 READ_ONLY_JOBS = [
     "hotel_revenue", "service_popularity", "guest_spend_rank", "stay_deviations", "room_type_demand",
@@ -51,3 +53,20 @@ def test_service_lines_are_shuffled_by_stay_without_their_catalogue(spark, sf001
     shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", plan)
     assert any("guest_service_id" in columns and keys.startswith("check_in_id") for columns, keys in shuffles), plan
     assert not any("service_name" in columns or "service_id#" in keys for columns, keys in shuffles), plan
+
+
+def test_view_counts_share_their_shuffles(spark, sf001):
+    t = load_tables(spark, sf001)
+    views.register_views(spark, t, jobs.EXPORT_AS_OF)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.enabled": "false"}  # the plan shows what is reused
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = _plan(views.view_row_counts(spark))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # The count of guest_service_share is that of service_lines, and two more views read the same lines.
+    assert re.search(r"ReusedExchange \[count#\d+L\], Exchange SinglePartition", plan), plan
+    assert len(re.findall(r"ReusedExchange \[check_in_id#\d+L, service_id#\d+L\]", plan)) == 2, plan
